@@ -11,17 +11,18 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+def one_day() -> Column:
+    return F.expr("INTERVAL 1 DAY")
 
 
 def window_end(ts: Column) -> Column:
     """First UTC midnight at or after ``ts``."""
-    return F.date_trunc("day", ts - F.expr("INTERVAL 1 MICROSECOND")) + ONE_DAY
+    return F.date_trunc("day", ts - F.expr("INTERVAL 1 MICROSECOND")) + one_day()
 
 
 def next_midnight_after(ts: Column) -> Column:
     """First UTC midnight strictly after ``ts``."""
-    return F.date_trunc("day", ts) + ONE_DAY
+    return F.date_trunc("day", ts) + one_day()
 
 
 def ts(value) -> Column:

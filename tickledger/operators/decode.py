@@ -132,11 +132,13 @@ def text_value(inp: AbiInput, w: str) -> Column:
     return F.concat(F.lit("0x"), F.expr(w))
 
 
-def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False) -> DataFrame:
+def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed table of one event: log key, time, lower-cased emitter and one column per input.
 
-    Exact repeats of a log count once. Logs that cannot be decoded are dropped
-    unless ``keep_invalid``, in which case a ``reason`` column says why.
+    Exact repeats of a log count once (unless ``dedupe`` is off, for callers
+    whose aggregation is already insensitive to repeats). Logs that cannot be
+    decoded are dropped unless ``keep_invalid``, in which case a ``reason``
+    column says why.
     """
     fields = [typed_value(inp, _word(t, s)).alias(snake_case(inp.name)) for _, inp, t, s in spec.slots()]
     df = normalize_logs(logs).where(matches(spec)).select(
@@ -144,7 +146,7 @@ def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False) -
     )
     if not keep_invalid:
         df = df.where(F.col("reason").isNull()).drop("reason")
-    return df.dropDuplicates(LOG_KEY)
+    return df.dropDuplicates(LOG_KEY) if dedupe else df
 
 
 _VALUE_TYPE = "array<struct<position:int,input_name:string,input_type:string,value:string>>"
@@ -203,3 +205,35 @@ def decode_rejects(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     return match_all(logs, specs).where(F.col("reason").isNotNull()).select(
         "protocol", "event_name", "block_number", "log_index", "reason"
     )
+
+
+def decoded_fields(spec: EventSpec) -> dict[str, Column]:
+    """The spec's inputs as typed columns, keyed by snake-case column name."""
+    return {snake_case(inp.name): typed_value(inp, _word(t, s)) for _, inp, t, s in spec.slots()}
+
+
+def signed_moves(logs: DataFrame, plus: EventSpec, minus: EventSpec, keys: list[str], plus_amount: str,
+                 minus_amount: str) -> DataFrame:
+    """Decodable logs of two opposite events in one pass, with a signed ``liquidity``.
+
+    Rows carry the log key, time, the lower-cased emitter, ``keys`` and the
+    amount, positive for ``plus`` and negative for ``minus``. Repeats are not
+    removed here, so the caller chooses where to de-duplicate (once per batch
+    job, or in a streaming state store).
+    """
+    fp, fm = decoded_fields(plus), decoded_fields(minus)
+    is_plus = matches(plus)
+    ok = F.when(is_plus, reject_reason(plus).isNull()).when(matches(minus), reject_reason(minus).isNull()).otherwise(False)
+    amount = F.when(is_plus, fp[plus_amount]).otherwise(-fm[minus_amount]).cast("decimal(38,0)")
+    return (
+        normalize_logs(logs)
+        .where(is_plus | matches(minus))
+        .select(
+            "block_number", "log_index", "block_timestamp", "address",
+            *[F.when(is_plus, fp[k]).otherwise(fm[k]).alias(k) for k in keys],
+            amount.alias("liquidity"),
+            ok.alias("_ok"),
+        )
+        .where(F.col("_ok"))
+        .drop("_ok")
+    )

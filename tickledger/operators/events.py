@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import abi
-from .decode import decode_event
+from .decode import decode_event, signed_moves
 from .specs import EventSpec, find_spec
 
 POOL = "pool_core_mainnet"
@@ -94,3 +94,17 @@ def vault_withdraw_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
 def manager_address(specs: list[EventSpec]) -> str:
     """The position manager: the contract that emits the NFT protocol's IncreaseLiquidity."""
     return find_spec(specs, NFT, "IncreaseLiquidity").contract_address
+
+
+def core_moves(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
+    """Mints (+amount) and burns (-amount) per log in one pass: owner, pool, range, liquidity."""
+    m = signed_moves(logs, find_spec(specs, POOL, "Mint"), find_spec(specs, POOL, "Burn"),
+                     ["owner", "tick_lower", "tick_upper"], "amount", "amount")
+    return m.withColumnRenamed("address", "pool")
+
+
+def nft_moves(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
+    """NFT increases (+) and decreases (-) per log in one pass: token_id, liquidity."""
+    m = signed_moves(logs, find_spec(specs, NFT, "IncreaseLiquidity"), find_spec(specs, NFT, "DecreaseLiquidity"),
+                     ["token_id"], "liquidity", "liquidity")
+    return m.withColumn("token_id", F.col("token_id").cast("bigint"))

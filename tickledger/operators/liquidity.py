@@ -29,6 +29,12 @@ def core_liquidity_change(mints: DataFrame, burns: DataFrame) -> DataFrame:
     return u.groupBy(*CORE_KEY).agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
 
 
+def change_from_moves(moves: DataFrame, keys: list[str]) -> DataFrame:
+    """Net change per key from signed moves, counting each log once."""
+    once = moves.dropDuplicates(["block_number", "log_index"])
+    return once.groupBy(*keys).agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
+
+
 def nft_token_change(increases: DataFrame, decreases: DataFrame) -> DataFrame:
     """Increases minus decreases per token_id, whether or not the NFT is known."""
     u = _signed(increases, ["token_id"], 1, "liquidity").unionByName(_signed(decreases, ["token_id"], -1, "liquidity"))

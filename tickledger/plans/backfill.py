@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import ONE_DAY, in_window, ts, window_end
+from ..functions.time import one_day, in_window, ts, window_end
 from ..operators import events as E
 from ..operators import liquidity, nfts, pools, positions
 from ..operators.specs import EventSpec
@@ -26,8 +26,8 @@ DEC = "decimal(38,0)"
 
 def _days(start_col, until_col, end) -> F.Column:
     """Days from ``start_col`` up to the day before ``until_col`` (or ``end``)."""
-    last = F.coalesce(until_col - ONE_DAY, ts(end))
-    return F.explode(F.sequence(start_col, F.least(last, ts(end)), ONE_DAY))
+    last = F.coalesce(until_col - one_day(), ts(end))
+    return F.explode(F.sequence(start_col, F.least(last, ts(end)), one_day()))
 
 
 def daily_pool_info(logs: DataFrame, specs: list[EventSpec], seed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ..operators.specs import EventSpec
 
 
 def core_change(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    return liquidity.core_liquidity_change(E.mint_events(logs, specs), E.burn_events(logs, specs))
+    return liquidity.change_from_moves(E.core_moves(logs, specs), liquidity.CORE_KEY)
 
 
 def pool_table(logs: DataFrame, specs: list[EventSpec], seed: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def nft_table(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
 
 
 def nft_change(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    return liquidity.nft_liquidity_change(
-        E.increase_liquidity_events(logs, specs), E.decrease_liquidity_events(logs, specs), nft_table(logs, specs)
-    )
+    token_change = liquidity.change_from_moves(E.nft_moves(logs, specs), ["token_id"])
+    return liquidity.with_nft(token_change, nft_table(logs, specs))
 
 
 def nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None) -> DataFrame:
