@@ -369,7 +369,7 @@ def _backfill(spark, d, kind: str, start, end) -> DataFrame:
     fn = B.backfill_core_positions if kind == "core" else B.backfill_nft_positions
     store.append_partition(fn(logs, sp, seed, start, end), f"{kind}_positions")
     store.write_cursor(DY.CORE if kind == "core" else DY.NFT, W.as_datetime(end), W.as_datetime(end))
-    return store.read(f"{kind}_positions").select(*PS.POSITION_COLUMNS, "window_end")
+    return store.read(f"{kind}_positions", PS.POSITION_SCHEMA + ", window_end timestamp").select(*PS.POSITION_COLUMNS, "window_end")
 
 
 def backfill_core_positions(spark, d, start=RANGE_START, end=RANGE_END):

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 MAX_TICK = 887272
 Q96 = float(2**96)
+POSITION_SCHEMA = (
+    "owner string, pool string, token_0 string, token_1 string, tick_lower int, tick_upper int, tick int, fee int, "
+    "amounts struct<amount_0:double,amount_1:double>"
+)
 POSITION_COLUMNS = ["owner", "pool", "token_0", "token_1", "tick_lower", "tick_upper", "tick", "fee", "amounts"]
 
 

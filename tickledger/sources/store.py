@@ -81,8 +81,14 @@ class Store:
             .parquet(self.path(table))
         )
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """Read a table; with ``schema``, a table never written (no rows yet) reads as empty."""
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(table))
