@@ -164,19 +164,28 @@ def _wide_text_sql(w: str, plus_one: bool = False) -> str:
 def uint_text(w: str) -> Column:
     """Exact unsigned decimal text of a 256-bit word, without leading zeros.
 
-    Words below 2^63 go through ``conv``; only wider ones pay for the limb
-    arithmetic, which `CASE WHEN` evaluates lazily.
+    Words below 2^63 go through ``conv`` and words below 10^38 through exact
+    decimal(38,0) arithmetic, both inside generated code; only wider words
+    pay for the limb arithmetic, which `CASE WHEN` evaluates lazily.
     """
-    wide = F.expr(_wide_text_sql(w))
-    return F.when(uint63_fits(w), F.conv(F.substring(_w(w), 49, 16), 16, 10)).otherwise(wide)
+    return (
+        F.when(uint63_fits(w), F.conv(F.substring(_w(w), 49, 16), 16, 10))
+        .when(uint128_fits_decimal(w), uint128_decimal(w).cast("string"))
+        .otherwise(F.expr(_wide_text_sql(w)))
+    )
 
 
 def int_text(w: str) -> Column:
     """Exact two's-complement signed decimal text of a 256-bit word."""
     complement = f"translate({w}, '0123456789abcdef', 'fedcba9876543210')"
     negative = F.substring(_w(w), 1, 1).isin("8", "9", "a", "b", "c", "d", "e", "f")
+    # |v| - 1 is the complement's value; below 10^38 - 1 the magnitude stays in decimal(38,0).
+    small_neg = uint128_fits_decimal(complement) & (uint128_decimal(complement) < F.lit(str(10**38 - 1)).cast("decimal(38,0)"))
+    magnitude = (uint128_decimal(complement) + F.lit(1)).cast("decimal(38,0)").cast("string")
     return (
         F.when(int_fits(w, 64), F.conv(F.substring(_w(w), 49, 16), 16, -10))
+        .when(~negative & uint128_fits_decimal(w), uint128_decimal(w).cast("string"))
+        .when(negative & small_neg, F.concat(F.lit("-"), magnitude))
         .when(negative, F.concat(F.lit("-"), F.expr(_wide_text_sql(complement, plus_one=True))))
         .otherwise(F.expr(_wide_text_sql(w)))
     )

@@ -78,16 +78,31 @@ def _out_of_range(inp: AbiInput, w: str) -> Column | None:
     return None
 
 
-def reject_reason(spec: EventSpec) -> Column:
-    """First reason a matching log cannot be decoded, NULL when it decodes."""
+def log_checks() -> list[Column]:
+    """Per-log shape facts shared by every spec: topic count, hex validity, data length."""
     topics, data = F.col("topics"), F.col("data")
     hex_ok = abi.data_is_hex(data) & F.coalesce(abi.topics_are_words(topics), F.lit(False))
+    return [F.size(topics).alias("_ntopics"), hex_ok.alias("_hex_ok"), F.length(data).alias("_dlen")]
+
+
+def reject_reason(spec: EventSpec, checked: bool = False) -> Column:
+    """First reason a matching log cannot be decoded, NULL when it decodes.
+
+    With ``checked`` the shape facts are read from :func:`log_checks` columns
+    computed once per log instead of once per spec.
+    """
+    topics, data = F.col("topics"), F.col("data")
+    if checked:
+        ntopics, hex_ok, dlen = F.col("_ntopics"), F.col("_hex_ok"), F.col("_dlen")
+    else:
+        ntopics, dlen = F.size(topics), F.length(data)
+        hex_ok = abi.data_is_hex(data) & F.coalesce(abi.topics_are_words(topics), F.lit(False))
     checks = [c for c in (_out_of_range(inp, _word(t, s)) for _, inp, t, s in spec.slots()) if c is not None]
     out_of_range = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
     return (
-        F.when(F.size(topics) != 1 + len(spec.indexed), F.lit("topic_count"))
+        F.when(ntopics != 1 + len(spec.indexed), F.lit("topic_count"))
         .when(~hex_ok, F.lit("bad_hex"))
-        .when(F.length(data) != 2 + 64 * len(spec.non_indexed), F.lit("data_length"))
+        .when(dlen != 2 + 64 * len(spec.non_indexed), F.lit("data_length"))
         .when(out_of_range, F.lit("out_of_range"))
     )
 
@@ -149,55 +164,97 @@ def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, d
     return df.dropDuplicates(LOG_KEY) if dedupe else df
 
 
-_VALUE_TYPE = "array<struct<position:int,input_name:string,input_type:string,value:string>>"
+_INPUT_META = "array<struct<position:int,input_name:string,input_type:string,from_topics:boolean,slot:int>>"
 
 
-def _values(spec: EventSpec) -> Column:
+def _input_meta(spec: EventSpec) -> Column:
+    """Where each input of the spec lives: topic index or data word index."""
     return F.array(
         *[
             F.struct(
-                F.lit(pos).cast("int").alias("position"),
-                F.lit(inp.name).alias("input_name"),
-                F.lit(inp.type).alias("input_type"),
-                text_value(inp, _word(t, s)).alias("value"),
+                F.lit(pos).alias("position"), F.lit(inp.name).alias("input_name"), F.lit(inp.type).alias("input_type"),
+                F.lit(t).alias("from_topics"), F.lit(slot).alias("slot"),
             )
-            for pos, inp, t, s in spec.slots()
+            for pos, inp, t, slot in spec.slots()
         ]
-    ).cast(_VALUE_TYPE)
+    ).cast(_INPUT_META)
+
+
+def _by_spec(values: list[Column]) -> Column:
+    """The value of the log's own spec (``_spec`` is its index in the spec list)."""
+    out = None
+    for i, v in enumerate(values):
+        out = F.when(F.col("_spec") == i, v) if out is None else out.when(F.col("_spec") == i, v)
+    return out
+
+
+def text_by_type(w: str, abi_type: Column) -> Column:
+    """Text value of a word whose ABI type is only known per row."""
+    return (
+        F.when(abi_type == "address", abi.address(w))
+        .when(abi_type.startswith("uint"), abi.uint_text(w))
+        .when(abi_type.startswith("int"), abi.int_text(w))
+        .when(abi_type == "bool", F.when(abi.is_zero(w), F.lit("false")).otherwise(F.lit("true")))
+        .otherwise(F.concat(F.lit("0x"), F.expr(w)))
+    )
 
 
-def match_all(logs: DataFrame, specs: list[EventSpec], with_values: bool = False) -> DataFrame:
+def match_all(logs: DataFrame, specs: list[EventSpec], with_payload: bool = False) -> DataFrame:
     """One row per (spec, matching log) in a single pass over ``logs``.
 
     Columns: protocol, event_name, block_number, log_index, block_timestamp,
-    address, reason, and ``inputs`` (decoded text values) when ``with_values``.
+    address and reason; with ``with_payload`` also the lower-cased topics and
+    data and ``_spec``, the index of the matched spec, for :func:`long_form`.
     A log matching several protocols appears once for each. Exact repeats of
     a log count once.
+
+    Each log is checked for shape once; it is then exploded over the indexes
+    of the specs it matches, de-duplicated, and only its own spec's reason is
+    evaluated, selected by a ``CASE`` on the spec index.
     """
     topics = sorted({s.topic for s in specs})
-    entries = []
-    for s in specs:
-        fields = [F.lit(s.protocol).alias("protocol"), F.lit(s.event_name).alias("event_name"), reject_reason(s).alias("reason")]
-        if with_values:
-            fields.append(F.when(shape_ok(s), _values(s)).alias("inputs"))
-        entries.append(F.when(matches(s), F.struct(*fields)))
-    hits = F.filter(F.array(*entries), lambda m: m.isNotNull())
-    df = (
+    hits = F.filter(F.array(*[F.when(matches(s), F.lit(i)) for i, s in enumerate(specs)]), lambda m: m.isNotNull())
+    matched = (
         normalize_logs(logs)
         .where(topic0().isin(*topics))
-        .select("block_number", "log_index", "block_timestamp", "address", F.explode(hits).alias("m"))
-        .select(
-            "m.protocol", "m.event_name", "block_number", "log_index", "block_timestamp", "address", "m.reason",
-            *(["m.inputs"] if with_values else []),
-        )
+        .select("block_number", "log_index", "block_timestamp", "address", "topics", "data", F.explode(hits).alias("_spec"))
+        .dropDuplicates(["_spec", *LOG_KEY])
+        .select("*", *log_checks())
+    )
+    cols = [
+        _by_spec([F.lit(s.protocol) for s in specs]).alias("protocol"),
+        _by_spec([F.lit(s.event_name) for s in specs]).alias("event_name"),
+        "block_number", "log_index", "block_timestamp", "address",
+        _by_spec([reject_reason(s, checked=True) for s in specs]).alias("reason"),
+    ]
+    if with_payload:
+        cols += ["topics", "data", "_spec"]
+    return matched.select(*cols)
+
+
+def long_form(matched: DataFrame, specs: list[EventSpec]) -> DataFrame:
+    """Decodable rows of :func:`match_all` (with payload) as one row per input, values as text.
+
+    Rows are exploded over their spec's input layout first, so a single
+    type-dispatched expression decodes every input of every spec.
+    """
+    ok = matched.where(F.col("reason").isNull() | (F.col("reason") == "out_of_range"))
+    rows = ok.select(
+        "protocol", "event_name", "block_number", "log_index", "topics", "data",
+        F.inline(_by_spec([_input_meta(s) for s in specs])),
+    )
+    word = F.when(F.col("from_topics"), F.expr(abi.topic_word_sql("topics", "slot"))).otherwise(
+        F.expr(abi.data_word_sql("data", "slot"))
+    )
+    return rows.withColumn("_w", word).select(
+        "protocol", "event_name", "block_number", "log_index", "position", "input_name", "input_type",
+        text_by_type("_w", F.col("input_type")).alias("value"),
     )
-    return df.dropDuplicates(["protocol", "event_name", *LOG_KEY])
 
 
 def decode_events_long(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     """Every decodable log of every spec, one row per decoded input, values as text."""
-    m = match_all(logs, specs, with_values=True).where(F.col("inputs").isNotNull())
-    return m.select("protocol", "event_name", "block_number", "log_index", F.inline("inputs"))
+    return long_form(match_all(logs, specs, with_payload=True), specs)
 
 
 def decode_rejects(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:

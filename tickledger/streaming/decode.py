@@ -7,21 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.decode import match_all
+from ..operators.decode import long_form, match_all
 from ..operators.specs import EventSpec
 from ..operators.tokens import known_addresses, norm_address
 from . import state
 
 
-def _decode_writer(root: str):
+def _decode_writer(root: str, specs: list[EventSpec]):
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        batch.where(F.col("inputs").isNotNull()).select(
-            "protocol", "event_name", "block_number", "log_index", F.inline("inputs")
-        ).write.mode("overwrite").parquet(os.path.join(root, "events", part))
-        batch.where(F.col("reason").isNotNull() & F.col("inputs").isNull()).select(
+        batch = batch.persist()
+        long_form(batch, specs).write.mode("overwrite").parquet(os.path.join(root, "events", part))
+        batch.where(F.col("reason").isNotNull() & (F.col("reason") != "out_of_range")).select(
             "protocol", "event_name", "block_number", "log_index", "reason"
         ).write.mode("overwrite").parquet(os.path.join(root, "rejects", part))
+        batch.unpersist()
 
     return write
 
@@ -33,10 +33,10 @@ def decode_stream(logs: DataFrame, specs: list[EventSpec], root: str, once: bool
     store, so a log delivered twice, or re-read after a restart, is decoded
     once; each batch's output folder is overwritten on replay.
     """
-    m = match_all(logs, specs, with_values=True)
+    m = match_all(logs, specs, with_payload=True)
     w = (
         m.writeStream.outputMode("append")
-        .foreachBatch(_decode_writer(root))
+        .foreachBatch(_decode_writer(root, specs))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     q = w.trigger(availableNow=True).start() if once else w.start()
