@@ -1,7 +1,7 @@
 """Positions: how much of each token a liquidity position holds at the pool's price.
 
-Valuation follows the concentrated-liquidity formulas of the Uniswap v3 core
-whitepaper (Adams et al., 2021, section 6). With ``L`` the position's
+Valuation follows the published concentrated-liquidity formulas (Adams et
+al., 2021, section 6). With ``L`` the position's
 liquidity, ``p = sqrt_price_x96 / 2^96``, ``a = 1.0001^(tick_lower/2)`` and
 ``b = 1.0001^(tick_upper/2)``::
 
