@@ -120,3 +120,20 @@ def test_streams_end_where_batch_does(spark, sf001, tmp_path, name, batch):
 def test_stream_decode_matches_batch(spark, sf001):
     got = SJ.stream_decode_events(spark, sf001)
     assert _rows(got) == _rows(jobs.decode_events_long(spark, sf001).select(*got.columns))
+
+
+@pytest.mark.parametrize("kind", ["core", "nft"])
+def test_two_runs_equal_one_run(spark, sf001, kind):
+    logs = tables.logs(spark, sf001)
+    sp = S.load_specs(tables.specs(spark, sf001))
+    seed = tables.token_seed(spark, sf001)
+    cursors = tables.read_table(spark, sf001, "protocol_cursors")
+    run = DY.run_core_daily if kind == "core" else DY.run_nft_daily
+    table = f"{kind}_positions"
+    one = Store(spark, new_run_dir(spark, f"test_one_{kind}"))
+    run(spark, logs, sp, seed, cursors, one, "2025-06-06 00:00:00")
+    two = Store(spark, new_run_dir(spark, f"test_two_{kind}"))
+    run(spark, logs, sp, seed, cursors, two, "2025-06-03 12:00:00")
+    run(spark, logs, sp, seed, cursors, two, "2025-06-06 00:00:00")
+    for day in ("2025-06-05 00:00:00", "2025-06-06 00:00:00"):
+        assert _rows(DY.positions_at(two, table, day)) == _rows(DY.positions_at(one, table, day))

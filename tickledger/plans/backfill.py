@@ -1,44 +1,80 @@
-"""Historical backfill: every daily position snapshot of a date range in one job.
-
-Each snapshot equals the daily run ending that day, but nothing is computed
-per day. Liquidity becomes validity ranges (a running sum of daily deltas per
-key, valid until the key's next change); only ranges with liquidity above 0
-are expanded into the days they cover, which is exactly the number of open
-positions times days, the size of the output itself. Those rows meet each
-day's closing pool state in an equi-join on ``(pool, window_end)``, so a
-heavily traded pool is spread over its days instead of landing in one task,
-and no position is ever paired with days it was not open.
+"""Daily position snapshots for many windows in one job.
+
+Each snapshot equals the daily run ending at that window, but nothing is
+computed per window. Liquidity becomes validity ranges (a running sum of each
+key's per-window changes, valid until its next change, optionally seeded with
+saved state); only ranges with liquidity above 0 are expanded into the windows
+they cover, which is exactly the number of open positions times windows, the
+size of the output itself. Those rows meet each window's closing pool state in
+an equi-join on ``(pool, window_end)``, so a heavily traded pool is spread
+over its windows instead of landing in one task, and no position is paired
+with windows it was not open in.
+
+The daily runs (:mod:`plans.daily`) use the same functions with the saved
+state of their cursor; a backfill starts with no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import one_day, in_window, ts, window_end
+from ..functions.time import in_window, ts, window_end
 from ..operators import events as E
 from ..operators import liquidity, nfts, pools, positions
 from ..operators.specs import EventSpec
-from .windows import as_datetime
+from .windows import as_datetime, plan_windows
 
 DEC = "decimal(38,0)"
+ORDER = ["block_number", "log_index"]
+
+
+def window_ends(start, end) -> list[dt.datetime]:
+    return [stop for _, stop in plan_windows(as_datetime(start), as_datetime(end))]
+
+
+def tag(end) -> Column:
+    """The end of the window a log falls in: the next UTC midnight, capped at ``end``."""
+    return F.least(window_end(F.col("block_timestamp")), ts(end))
 
 
-def _days(start_col, until_col, end) -> F.Column:
-    """Days from ``start_col`` up to the day before ``until_col`` (or ``end``)."""
-    last = F.coalesce(until_col - one_day(), ts(end))
-    return F.explode(F.sequence(start_col, F.least(last, ts(end)), one_day()))
+def _covered(start_col: Column, until_col: Column, ends: list[dt.datetime]) -> Column:
+    """Window ends in ``[start_col, until_col)`` (open on the right when ``until_col`` is NULL)."""
+    arr = F.array(*[ts(e) for e in ends])
+    return F.explode(F.filter(arr, lambda x: (x >= start_col) & (until_col.isNull() | (x < until_col))))
 
 
-def daily_pool_info(logs: DataFrame, specs: list[EventSpec], seed: DataFrame) -> DataFrame:
-    """Per pool and day: closing swap state joined to the pool's latest creation up to that day."""
-    state = pools.daily_pool_state(E.swap_events(logs, specs))
-    created = E.pool_created_events(logs, specs).withColumn("created_end", window_end(F.col("block_timestamp")))
-    w = Window.partitionBy("pool").orderBy("created_end", "block_number", "log_index")
-    creations = created.select(
-        "pool", "token_0", "token_1", "fee", "tick_spacing", "created_end",
-        F.lead("created_end").over(w).alias("replaced_end"),
+def _running(per_window: DataFrame, key: list[str], agg: dict[str, str]) -> DataFrame:
+    """Running state per key over its windows, and the window of its next change."""
+    w = Window.partitionBy(*key).orderBy("window_end")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = []
+    for name, how in agg.items():
+        c = F.sum(name).over(upto).cast(DEC) if how == "sum" else F.max(name).over(upto)
+        cols.append(c.alias(name))
+    return per_window.select(*key, "window_end", *cols, F.lead("window_end").over(w).alias("valid_until"))
+
+
+def pool_info_by_window(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, end, base_pools: DataFrame | None = None,
+                        base_end=None) -> DataFrame:
+    """Per pool and window end: the window's last swap joined to the pool's latest creation so far."""
+    swaps = E.swap_events(rng, specs).withColumn("window_end", tag(end))
+    last = F.max(F.struct(*[F.col(c) for c in ORDER], "tick", "sqrt_price_x96")).alias("_l")
+    state = swaps.groupBy("pool", "window_end").agg(last).select(
+        "pool", "window_end", F.col("_l.tick").alias("tick"), F.col("_l.sqrt_price_x96").cast("double").alias("sqrt_price_x96")
+    )
+    created = E.pool_created_events(rng, specs).select(
+        "pool", "token_0", "token_1", "fee", tag(end).alias("created_end"), *ORDER
     )
+    if base_pools is not None:
+        created = base_pools.select(
+            "pool", "token_0", "token_1", "fee", ts(base_end).alias("created_end"),
+            F.lit(-1).cast("bigint").alias("block_number"), F.lit(-1).cast("bigint").alias("log_index"),
+        ).unionByName(created)
+    w = Window.partitionBy("pool").orderBy("created_end", *ORDER)
+    creations = created.select("pool", "token_0", "token_1", "fee", "created_end", F.lead("created_end").over(w).alias("replaced_end"))
     dec = pools.token_decimals(seed)
     d0 = dec.select(F.col("address").alias("token_0"), F.col("decimals").alias("decimals_0"))
     d1 = dec.select(F.col("address").alias("token_1"), F.col("decimals").alias("decimals_1"))
@@ -53,86 +89,111 @@ def daily_pool_info(logs: DataFrame, specs: list[EventSpec], seed: DataFrame) ->
     )
 
 
-def backfill_core_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
-    """All daily core snapshots for windows ending in ``(start, end]``."""
-    start, end = as_datetime(start), as_datetime(end)
-    rng = logs.where(in_window(F.col("block_timestamp"), start, end))
-    hist = liquidity.core_liquidity_history(E.mint_events(rng, specs), E.burn_events(rng, specs))
-    open_days = hist.where(F.col("liquidity") > 0).select(
-        *liquidity.CORE_KEY, "liquidity", _days(F.col("window_end"), F.col("valid_until"), end).alias("window_end")
+def _amounts() -> Column:
+    return positions.amounts(
+        F.col("liquidity"), F.col("tick_lower"), F.col("tick_upper"), F.col("tick"),
+        F.col("sqrt_price_x96"), F.col("decimals_0"), F.col("decimals_1"),
     )
-    info = daily_pool_info(rng, specs, seed)
-    j = open_days.join(info, ["pool", "window_end"], "inner")
+
+
+def _valued(open_windows: DataFrame, info: DataFrame) -> DataFrame:
+    j = open_windows.join(info, ["pool", "window_end"], "inner")
     return j.select(*positions.POSITION_COLUMNS[:-1], _amounts().alias("amounts"), "window_end")
 
 
-def _amounts():
-    return positions.amounts(
-        F.col("liquidity"), F.col("tick_lower"), F.col("tick_upper"), F.col("tick"),
-        F.col("sqrt_price_x96"), F.col("decimals_0"), F.col("decimals_1"),
+# Pool-core -----------------------------------------------------------------------
+
+def core_history(rng: DataFrame, specs: list[EventSpec], end, base: DataFrame | None = None, base_end=None) -> DataFrame:
+    """Liquidity of each key after every window it changed in: (key, window_end, liquidity, valid_until)."""
+    moves = E.core_moves(rng, specs).dropDuplicates(ORDER).withColumn("window_end", tag(end))
+    deltas = moves.select(*liquidity.CORE_KEY, "window_end", F.col("liquidity").cast(DEC).alias("liquidity"))
+    if base is not None:
+        deltas = base.select(*liquidity.CORE_KEY, ts(base_end).alias("window_end"), F.col("liquidity").cast(DEC)).unionByName(deltas)
+    per_window = deltas.groupBy(*liquidity.CORE_KEY, "window_end").agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
+    return _running(per_window, liquidity.CORE_KEY, {"liquidity": "sum"})
+
+
+def core_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end, history: DataFrame,
+                   base_pools: DataFrame | None = None) -> DataFrame:
+    """Positions of every window ending in ``(start, end]`` from a liquidity history."""
+    ends = window_ends(start, end)
+    open_windows = history.where(F.col("liquidity") > 0).select(
+        *liquidity.CORE_KEY, "liquidity", _covered(F.col("window_end"), F.col("valid_until"), ends).alias("window_end")
     )
+    return _valued(open_windows, pool_info_by_window(rng, specs, seed, end, base_pools, start))
+
+
+def backfill_core_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
+    """All daily core snapshots for windows ending in ``(start, end]``, with no earlier state."""
+    rng = logs.where(in_window(F.col("block_timestamp"), as_datetime(start), as_datetime(end)))
+    return core_snapshots(rng, specs, seed, start, end, core_history(rng, specs, end))
+
 
+# Position NFTs ---------------------------------------------------------------------
 
-def nft_history(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    """Per NFT and day it changed: liquidity, latest pairing and latest owner as of that day's end.
+PAIR = "struct<block_number:bigint,log_index:bigint,pool:string,tick_lower:int,tick_upper:int>"
+OWNER = "struct<block_number:bigint,log_index:bigint,owner:string>"
 
-    Liquidity deltas, pairings and transfers are unioned into one per-day
-    aggregation; running sums and running maxima over each NFT's days carry
-    the state forward, and ``valid_until`` is the NFT's next changing day.
+
+def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: dict[str, DataFrame] | None = None, base_end=None) -> DataFrame:
+    """Per NFT and window it changed in: liquidity, latest pairing and latest owner as of that window's end.
+
+    Liquidity moves, pairings and transfers (and saved state, when given) are
+    unioned into one per-window aggregation; running sums and running maxima
+    over each NFT's windows carry the state forward.
     """
-    transfers = E.nft_transfer_events(logs, specs)
-    pairs = nfts.nft_mint_pairs(transfers, E.mint_events(logs, specs))
-    empty_pair = F.lit(None).cast("struct<block_number:bigint,log_index:bigint,pool:string,tick_lower:int,tick_upper:int>")
-    empty_owner = F.lit(None).cast("struct<block_number:bigint,log_index:bigint,owner:string>")
-
-    def day(df):
-        return window_end(F.col("block_timestamp")).alias("window_end")
-
-    inc = E.increase_liquidity_events(logs, specs)
-    dec = E.decrease_liquidity_events(logs, specs)
-    deltas = inc.select("token_id", day(inc), F.col("liquidity").cast(DEC).alias("delta"), empty_pair.alias("pair"), empty_owner.alias("own")).unionByName(
-        dec.select("token_id", day(dec), (-F.col("liquidity")).cast(DEC).alias("delta"), empty_pair.alias("pair"), empty_owner.alias("own"))
-    )
-    pr = pairs.select(
-        "token_id", day(pairs), F.lit(None).cast(DEC).alias("delta"),
-        F.struct("block_number", "log_index", "pool", "tick_lower", "tick_upper").alias("pair"), empty_owner.alias("own"),
-    )
-    ow = transfers.select(
-        "token_id", day(transfers), F.lit(None).cast(DEC).alias("delta"), empty_pair.alias("pair"),
-        F.struct("block_number", "log_index", "owner").alias("own"),
-    )
-    per_day = deltas.unionByName(pr).unionByName(ow).groupBy("token_id", "window_end").agg(
+    transfers = E.nft_transfer_events(rng, specs)
+    pairs = nfts.nft_mint_pairs(transfers, E.mint_events(rng, specs))
+    no_pair, no_owner, no_delta = F.lit(None).cast(PAIR), F.lit(None).cast(OWNER), F.lit(None).cast(DEC)
+    moves = E.nft_moves(rng, specs).dropDuplicates(ORDER)
+    parts = [
+        moves.select("token_id", tag(end).alias("window_end"), F.col("liquidity").cast(DEC).alias("delta"),
+                     no_pair.alias("pair"), no_owner.alias("own")),
+        pairs.select("token_id", tag(end).alias("window_end"), no_delta.alias("delta"),
+                     F.struct(*ORDER, "pool", "tick_lower", "tick_upper").cast(PAIR).alias("pair"), no_owner.alias("own")),
+        transfers.select("token_id", tag(end).alias("window_end"), no_delta.alias("delta"), no_pair.alias("pair"),
+                         F.struct(*ORDER, "owner").cast(OWNER).alias("own")),
+    ]
+    if base is not None:
+        at = ts(base_end).alias("window_end")
+        if base.get("liquidity") is not None:
+            parts.append(base["liquidity"].select("token_id", at, F.col("liquidity").cast(DEC).alias("delta"), no_pair.alias("pair"), no_owner.alias("own")))
+        if base.get("pairs") is not None:
+            parts.append(base["pairs"].select("token_id", at, no_delta.alias("delta"),
+                                              F.struct(*ORDER, "pool", "tick_lower", "tick_upper").cast(PAIR).alias("pair"), no_owner.alias("own")))
+        if base.get("owners") is not None:
+            parts.append(base["owners"].select("token_id", at, no_delta.alias("delta"), no_pair.alias("pair"),
+                                               F.struct(*ORDER, "owner").cast(OWNER).alias("own")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    per_window = u.groupBy("token_id", "window_end").agg(
         F.coalesce(F.sum("delta"), F.lit(0).cast(DEC)).cast(DEC).alias("delta"), F.max("pair").alias("pair"), F.max("own").alias("own")
     )
-    w = Window.partitionBy("token_id").orderBy("window_end")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select(
-        "token_id",
-        "window_end",
-        F.sum("delta").over(upto).cast(DEC).alias("liquidity"),
-        F.max("pair").over(upto).alias("pair"),
-        F.max("own").over(upto).alias("own"),
-        F.lead("window_end").over(w).alias("valid_until"),
-    )
+    h = _running(per_window.withColumnRenamed("delta", "liquidity"), ["token_id"], {"liquidity": "sum", "pair": "max", "own": "max"})
+    return h
 
 
-def backfill_nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
-    """All daily NFT snapshots for windows ending in ``(start, end]``; one row per NFT and day."""
-    start, end = as_datetime(start), as_datetime(end)
-    rng = logs.where(in_window(F.col("block_timestamp"), start, end))
-    hist = nft_history(rng, specs).where((F.col("liquidity") > 0) & F.col("pair").isNotNull())
-    open_days = hist.select(
+def nft_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end, history: DataFrame,
+                  base_pools: DataFrame | None = None) -> DataFrame:
+    """NFT positions of every window ending in ``(start, end]`` from an NFT history; one row per NFT and window."""
+    ends = window_ends(start, end)
+    open_windows = history.where((F.col("liquidity") > 0) & F.col("pair").isNotNull()).select(
         F.col("own.owner").alias("owner"), F.col("pair.pool").alias("pool"),
         F.col("pair.tick_lower").alias("tick_lower"), F.col("pair.tick_upper").alias("tick_upper"), "liquidity",
-        _days(F.col("window_end"), F.col("valid_until"), end).alias("window_end"),
+        _covered(F.col("window_end"), F.col("valid_until"), ends).alias("window_end"),
     )
-    info = daily_pool_info(rng, specs, seed)
-    j = open_days.join(info, ["pool", "window_end"], "inner")
-    return j.select(*positions.POSITION_COLUMNS[:-1], _amounts().alias("amounts"), "window_end")
+    return _valued(open_windows, pool_info_by_window(rng, specs, seed, end, base_pools, start))
+
+
+def backfill_nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
+    """All daily NFT snapshots for windows ending in ``(start, end]``, with no earlier state."""
+    rng = logs.where(in_window(F.col("block_timestamp"), as_datetime(start), as_datetime(end)))
+    return nft_snapshots(rng, specs, seed, start, end, nft_history(rng, specs, end))
 
 
 def wallet_daily_token_holdings(core: DataFrame, nft: DataFrame, manager: str) -> DataFrame:
-    """Per day, each wallet's total of each token over direct and NFT snapshots."""
+    """Per window, each wallet's total of each token over direct and NFT snapshots."""
     return positions.wallet_token_holdings(core, nft, manager, extra=["window_end"]).select(
         "window_end", "owner", "token", "amount", "positions"
     )
