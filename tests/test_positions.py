@@ -97,3 +97,18 @@ def test_closed_and_negative_positions_are_not_valued(spark):
     assert change == {a: 1, b: 0, c: -40}
     pos = SN.core_positions(logs.df(spark), sp, seed).collect()
     assert [(p.owner, p.token_1) for p in pos] == [(a, t1)]
+
+
+def test_cleaned_layout_gives_the_same_positions(spark, sf01, tmp_path):
+    from tickledger.operators import logs as LG
+    from tickledger.sources import tables
+
+    clean, _ = LG.clean_chain_logs(tables.logs(spark, sf01))
+    out = str(tmp_path / "clean")
+    LG.with_topic0(clean).write.partitionBy("block_date").parquet(out)
+    stored = spark.read.parquet(out)
+    sp = S.load_specs(tables.specs(spark, sf01))
+    seed = tables.token_seed(spark, sf01)
+    got = SN.core_positions(stored, sp, seed)
+    assert "topic0" in got._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1][:400]
+    assert sorted(map(str, got.collect())) == sorted(map(str, jobs.core_positions(spark, sf01).collect()))

@@ -128,13 +128,17 @@ def event_topic_census(spark, d):
 
 
 def clean_chain_logs(spark, d):
-    """Clean the log table into a store: quarantine with reasons, clean table by UTC date."""
+    """Clean the log table into a store: quarantine with reasons, clean table by UTC date, sorted by topic0."""
     session.configure(spark)
     clean, quarantine = LG.clean_chain_logs(tables.logs(spark, d))
     store = _store(spark, "clean_chain_logs")
     quarantine.write.mode("overwrite").parquet(store.path("quarantine"))
-    store.append_partition(clean.withColumn("block_date", F.to_date("block_timestamp")), "chain_logs", "block_date")
-    return store.read("chain_logs").drop("block_date")
+    # Range partitioning samples the keys, so a busy day and topic is split over several files.
+    laid_out = LG.with_topic0(clean).repartitionByRange("block_date", "topic0", "block_number").sortWithinPartitions(
+        "topic0", "block_number", "log_index"
+    )
+    store.append_partition(laid_out, "chain_logs", "block_date")
+    return store.read("chain_logs").drop("block_date", "topic0")
 
 
 def core_filtered_logs(spark, d, last=DAY_LAST, next_=DAY_NEXT):

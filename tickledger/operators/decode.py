@@ -34,6 +34,15 @@ LOG_KEY = ["block_number", "log_index"]
 RAW_LOG_COLUMNS = ["block_number", "block_timestamp", "transaction_hash", "log_index", "address", "topics", "data"]
 
 
+def prefilter(logs: DataFrame, topics: list[str]) -> DataFrame:
+    """Keep logs whose stored ``topic0`` is one of ``topics``, when the input has that column.
+
+    Cleaned log tables carry a lower-case top-level ``topic0``; an equality on
+    it reaches the Parquet reader, unlike a predicate on ``topics[0]``.
+    """
+    return logs.where(F.col("topic0").isin(*topics)) if "topic0" in logs.columns else logs
+
+
 def normalize_logs(logs: DataFrame) -> DataFrame:
     """Lower-case the emitter, topics and data so hex case never matters."""
     return logs.select(
@@ -156,12 +165,13 @@ def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, d
     column says why.
     """
     fields = [typed_value(inp, _word(t, s)).alias(snake_case(inp.name)) for _, inp, t, s in spec.slots()]
-    df = normalize_logs(logs).where(matches(spec)).select(
+    df = normalize_logs(prefilter(logs, [spec.topic])).where(matches(spec)).select(
         "block_number", "log_index", "block_timestamp", "address", reject_reason(spec).alias("reason"), *fields
     )
     if not keep_invalid:
         df = df.where(F.col("reason").isNull()).drop("reason")
-    return df.dropDuplicates(LOG_KEY) if dedupe else df
+    # Rows sharing a log key are exact copies: a hash-based distinct removes them without sorting.
+    return df.distinct() if dedupe else df
 
 
 _INPUT_META = "array<struct<position:int,input_name:string,input_type:string,from_topics:boolean,slot:int>>"
@@ -215,10 +225,10 @@ def match_all(logs: DataFrame, specs: list[EventSpec], with_payload: bool = Fals
     topics = sorted({s.topic for s in specs})
     hits = F.filter(F.array(*[F.when(matches(s), F.lit(i)) for i, s in enumerate(specs)]), lambda m: m.isNotNull())
     matched = (
-        normalize_logs(logs)
+        normalize_logs(prefilter(logs, topics))
         .where(topic0().isin(*topics))
         .select("block_number", "log_index", "block_timestamp", "address", "topics", "data", F.explode(hits).alias("_spec"))
-        .dropDuplicates(["_spec", *LOG_KEY])
+        .distinct()
         .select("*", *log_checks())
     )
     cols = [
@@ -283,7 +293,7 @@ def signed_moves(logs: DataFrame, plus: EventSpec, minus: EventSpec, keys: list[
     ok = F.when(is_plus, reject_reason(plus).isNull()).when(matches(minus), reject_reason(minus).isNull()).otherwise(False)
     amount = F.when(is_plus, fp[plus_amount]).otherwise(-fm[minus_amount]).cast("decimal(38,0)")
     return (
-        normalize_logs(logs)
+        normalize_logs(prefilter(logs, [plus.topic, minus.topic]))
         .where(is_plus | matches(minus))
         .select(
             "block_number", "log_index", "block_timestamp", "address",

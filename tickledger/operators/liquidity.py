@@ -30,8 +30,12 @@ def core_liquidity_change(mints: DataFrame, burns: DataFrame) -> DataFrame:
 
 
 def change_from_moves(moves: DataFrame, keys: list[str]) -> DataFrame:
-    """Net change per key from signed moves, counting each log once."""
-    once = moves.dropDuplicates(["block_number", "log_index"])
+    """Net change per key from signed moves, counting each log once.
+
+    Rows sharing a log key are exact copies, so a hash-based ``distinct`` over
+    the decoded columns removes them without sorting.
+    """
+    once = moves.distinct()
     return once.groupBy(*keys).agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
 
 

@@ -31,7 +31,7 @@ def protocol_logs(logs: DataFrame, specs: list[EventSpec], use_contracts: bool,
             t = t & (F.lower(F.col("address")) == F.lit(s.contract_address))
         terms.append(t)
     cond = reduce(lambda a, b: a | b, terms) & (F.size("topics") > 0)
-    return logs.where(in_window(F.col("block_timestamp"), last, next_) & cond).select(*RAW_LOG_COLUMNS).dropDuplicates(LOG_KEY)
+    return logs.where(in_window(F.col("block_timestamp"), last, next_) & cond).select(*RAW_LOG_COLUMNS).distinct()
 
 
 def core_filtered_logs(logs: DataFrame, specs: list[EventSpec], last, next_) -> DataFrame:
@@ -53,7 +53,7 @@ def event_topic_census(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
         _topic0_lower().alias("topic0"),
         F.size("topics").cast("int").alias("topic_count"),
         F.lower("address").alias("emitter"),
-    ).dropDuplicates(LOG_KEY)
+    ).distinct()
     return d.groupBy("day", "topic0", "topic_count").agg(
         F.count(F.lit(1)).alias("logs"), F.countDistinct("emitter").alias("emitters")
     ).select("day", "topic0", "topic_count", "logs", "emitters", F.coalesce(F.col("topic0").isin(*known), F.lit(False)).alias("known"))
@@ -66,12 +66,23 @@ def malformed_reason(logs: DataFrame) -> Column:
     return F.when(~data_ok, F.lit("bad_data")).when(~topics_ok, F.lit("bad_topic"))
 
 
+def with_topic0(clean: DataFrame) -> DataFrame:
+    """Add a top-level ``topic0`` and the UTC ``block_date`` for the stored layout.
+
+    Stored partitioned by ``block_date`` and sorted by ``topic0`` within each
+    file, a day's scan prunes partitions and an event's scan skips row groups
+    by ``topic0`` statistics; the decoders filter on ``topic0`` whenever their
+    input carries it.
+    """
+    return clean.withColumn("topic0", F.get(F.col("topics"), 0)).withColumn("block_date", F.to_date("block_timestamp"))
+
+
 def clean_chain_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Well-formed logs once each with hex lower-cased, and the malformed rows with a reason."""
     tagged = logs.withColumn("reason", malformed_reason(logs))
     clean = tagged.where(F.col("reason").isNull()).select(
         "block_number", "block_timestamp", "transaction_hash", "log_index",
         F.lower("address").alias("address"), abi.lower_topics(F.col("topics")).alias("topics"), F.lower("data").alias("data"),
-    ).dropDuplicates(LOG_KEY)
+    ).distinct()
     quarantine = tagged.where(F.col("reason").isNotNull())
     return clean, quarantine

@@ -105,7 +105,7 @@ def _valued(open_windows: DataFrame, info: DataFrame) -> DataFrame:
 
 def core_history(rng: DataFrame, specs: list[EventSpec], end, base: DataFrame | None = None, base_end=None) -> DataFrame:
     """Liquidity of each key after every window it changed in: (key, window_end, liquidity, valid_until)."""
-    moves = E.core_moves(rng, specs).dropDuplicates(ORDER).withColumn("window_end", tag(end))
+    moves = E.core_moves(rng, specs).distinct().withColumn("window_end", tag(end))
     deltas = moves.select(*liquidity.CORE_KEY, "window_end", F.col("liquidity").cast(DEC).alias("liquidity"))
     if base is not None:
         deltas = base.select(*liquidity.CORE_KEY, ts(base_end).alias("window_end"), F.col("liquidity").cast(DEC)).unionByName(deltas)
@@ -145,7 +145,7 @@ def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: dict[str, Dat
     transfers = E.nft_transfer_events(rng, specs)
     pairs = nfts.nft_mint_pairs(transfers, E.mint_events(rng, specs))
     no_pair, no_owner, no_delta = F.lit(None).cast(PAIR), F.lit(None).cast(OWNER), F.lit(None).cast(DEC)
-    moves = E.nft_moves(rng, specs).dropDuplicates(ORDER)
+    moves = E.nft_moves(rng, specs).distinct()
     parts = [
         moves.select("token_id", tag(end).alias("window_end"), F.col("liquidity").cast(DEC).alias("delta"),
                      no_pair.alias("pair"), no_owner.alias("own")),
