@@ -85,3 +85,10 @@ def test_sync_moves_cursor_to_latest_transfer(spark):
     assert len(cur) == 1 and cur[0].last_block_timestamp == t + dt.timedelta(hours=3)
     again = TP.sync_tokens(spark, store, transfers, resp)
     assert again.count() == 0 and store.read("tokens").count() == 2
+
+
+def test_seed_from_csv(spark, tmp_path):
+    p = tmp_path / "seed.csv"
+    p.write_text("address,name,symbol,decimals,type\n0xAB,Made Up,MUP,6,erc20\n0xcd,Other,OTH,,unknown\n")
+    rows = {r.address: tuple(r)[1:] for r in T.token_seed_load(tables.token_seed_csv(spark, str(p))).collect()}
+    assert rows == {"0xab": ("Made Up", "MUP", 6, "erc20"), "0xcd": ("Other", "OTH", None, "unknown")}

@@ -42,6 +42,13 @@ def _parse(s: str | None) -> dt.datetime | None:
     return None if s is None else dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
 
 
+def upsert_by_key(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
+    """New rows replace old rows with the same key; other old rows stay."""
+    if old is None:
+        return new
+    return old.join(new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
+
+
 def stamp(t: dt.datetime) -> str:
     return t.strftime("%Y%m%dT%H%M%S")
 

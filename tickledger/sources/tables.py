@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.time import ts
+
 CHAIN_LOGS = T.StructType(
     [
         T.StructField("block_number", T.LongType()),
@@ -128,6 +130,11 @@ def token_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "token_seed")
 
 
+def token_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A token seed kept as CSV with a header row, read with the token schema (no inference)."""
+    return spark.read.schema(TOKENS).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
 def transfers_since(transfers: DataFrame, since) -> DataFrame:
     """Token transfers strictly after ``since`` with no upper bound, rows as stored."""
-    return transfers.where(F.col("block_timestamp") > F.lit(since).cast("timestamp"))
+    return transfers.where(F.col("block_timestamp") > ts(since))
