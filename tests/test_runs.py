@@ -137,3 +137,49 @@ def test_two_runs_equal_one_run(spark, sf001, kind):
     run(spark, logs, sp, seed, cursors, two, "2025-06-06 00:00:00")
     for day in ("2025-06-05 00:00:00", "2025-06-06 00:00:00"):
         assert _rows(DY.positions_at(two, table, day)) == _rows(DY.positions_at(one, table, day))
+
+
+def test_daily_core_equals_snapshot_of_its_range(spark, sf01):
+    """The daily job's last window equals the whole-range snapshot over (cursor, end] priced by the last day."""
+    from tickledger.functions.time import in_window
+    from tickledger.plans import snapshot as SN
+
+    end = "2025-06-15 00:00:00"
+    got = jobs.daily_core_positions(spark, sf01, end=end).drop("window_end")
+    logs = tables.logs(spark, sf01)
+    sp = S.load_specs(tables.specs(spark, sf01))
+    cursor = tables.read_table(spark, sf01, "protocol_cursors").where(F.col("id") == DY.CORE).first().last_block_timestamp
+    rng = logs.where(in_window(F.col("block_timestamp"), cursor, end))
+    last_day = logs.where(in_window(F.col("block_timestamp"), "2025-06-14 00:00:00", end))
+    expected = SN.core_positions(rng, sp, tables.token_seed(spark, sf01), swap_logs=last_day)
+    assert _rows(got) == _rows(expected.select(*got.columns))
+
+
+def test_extraction_writes_events_and_moves_cursor(spark, sf01):
+    store = Store(spark, new_run_dir(spark, "test_extract"))
+    logs = tables.logs(spark, sf01)
+    sp = S.load_specs(tables.specs(spark, sf01))
+    cursors = tables.read_table(spark, sf01, "protocol_cursors")
+    from tickledger.plans import extract as X
+
+    out = X.extract_protocol_events(spark, logs, sp, cursors, store, "vault_mainnet", "2025-06-12 00:00:00")
+    rows = out.collect()
+    assert rows and {r.event_name for r in rows} <= {"Deposit", "Withdraw"}
+    assert all(dt.datetime(2025, 6, 6, 1) < r.block_timestamp <= dt.datetime(2025, 6, 12) for r in rows)
+    deposits = store.read("events/vault_mainnet/deposit")
+    assert deposits.count() == len([r for r in rows if r.event_name == "Deposit"])
+    assert store.read_cursor("vault_mainnet")[0] == dt.datetime(2025, 6, 12)
+
+
+def test_daily_nft_equals_snapshot_of_its_range(spark, sf01):
+    from tickledger.functions.time import in_window
+    from tickledger.plans import snapshot as SN
+
+    end = "2025-06-15 00:00:00"
+    got = jobs.daily_nft_positions(spark, sf01, end=end).drop("window_end")
+    logs = tables.logs(spark, sf01)
+    sp = S.load_specs(tables.specs(spark, sf01))
+    rng = logs.where(in_window(F.col("block_timestamp"), None, end))
+    last_day = logs.where(in_window(F.col("block_timestamp"), "2025-06-14 00:00:00", end))
+    expected = SN.nft_positions(rng, sp, tables.token_seed(spark, sf01), swap_logs=last_day)
+    assert _rows(got) == _rows(expected.select(*got.columns))
