@@ -112,3 +112,18 @@ def test_cleaned_layout_gives_the_same_positions(spark, sf01, tmp_path):
     got = SN.core_positions(stored, sp, seed)
     assert "topic0" in got._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1][:400]
     assert sorted(map(str, got.collect())) == sorted(map(str, jobs.core_positions(spark, sf01).collect()))
+
+
+def test_time_range_prunes_date_partitions(spark, sf01, tmp_path):
+    from tickledger.functions.time import between
+    from tickledger.operators import logs as LG
+    from tickledger.sources import tables
+
+    clean, _ = LG.clean_chain_logs(tables.logs(spark, sf01))
+    out = str(tmp_path / "clean")
+    LG.with_topic0(clean).write.partitionBy("block_date").parquet(out)
+    day = between(spark.read.parquet(out), "2025-06-03 00:00:00", "2025-06-04 00:00:00")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(block_date" in plan and "block_date#" in plan.split("PartitionFilters")[1][:300]
+    raw = between(tables.logs(spark, sf01), "2025-06-03 00:00:00", "2025-06-04 00:00:00")
+    assert day.count() == raw.select("block_number", "log_index").distinct().count() - raw.where(LG.malformed_reason(raw).isNotNull()).select("block_number", "log_index").distinct().count()

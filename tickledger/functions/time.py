@@ -45,3 +45,19 @@ def in_window(col: Column, last, next_) -> Column:
     if next_ is not None:
         cond = cond & (col <= ts(next_))
     return cond
+
+
+def between(logs, last, next_):
+    """Rows of ``logs`` with ``last < block_timestamp <= next``.
+
+    When the table is partitioned by UTC ``block_date`` an inclusive date
+    predicate is added as well, because Spark does not derive a partition
+    filter from a timestamp filter; it prunes the partitions outside the range.
+    """
+    cond = in_window(F.col("block_timestamp"), last, next_)
+    if "block_date" in logs.columns:
+        if last is not None:
+            cond = cond & (F.col("block_date") >= F.to_date(ts(last)))
+        if next_ is not None:
+            cond = cond & (F.col("block_date") <= F.to_date(ts(next_)))
+    return logs.where(cond)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
-from .functions.time import in_window
+from .functions.time import between
 from .operators import decode as D
 from .operators import events as E
 from .operators import liquidity as LQ
@@ -165,8 +165,8 @@ def pool_dimension(spark, d):
 
 def pool_state(spark, d, last=STATE_DAY_LAST, next_=STATE_DAY_NEXT):
     logs, sp = _inputs(spark, d)
-    upto = logs.where(in_window(F.col("block_timestamp"), None, next_))
-    window = logs.where(in_window(F.col("block_timestamp"), last, next_))
+    upto = between(logs, None, next_)
+    window = between(logs, last, next_)
     return SN.pool_info(upto, sp, tables.token_seed(spark, d), swap_logs=window)
 
 
@@ -251,8 +251,8 @@ def core_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
     """Accumulate a saved state (logs up to ``split``) with the change after it, writing a new version."""
     logs, sp = _inputs(spark, d)
     store = _store(spark, "core_liquidity_state")
-    before = logs.where(in_window(F.col("block_timestamp"), None, split))
-    after = logs.where(in_window(F.col("block_timestamp"), split, end))
+    before = between(logs, None, split)
+    after = between(logs, split, end)
     prev = store.write_version(SN.core_change(before, sp), "core_liquidity", W.as_datetime(split))
     new = LQ.core_liquidity_state(prev, SN.core_change(after, sp), roll_back)
     return store.write_version(new, "core_liquidity", W.as_datetime(end))
@@ -261,14 +261,14 @@ def core_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
 def nft_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
     logs, sp = _inputs(spark, d)
     store = _store(spark, "nft_liquidity_state")
-    before = logs.where(in_window(F.col("block_timestamp"), None, split))
-    after = logs.where(in_window(F.col("block_timestamp"), split, end))
+    before = between(logs, None, split)
+    after = between(logs, split, end)
 
     def token_change(lg):
         return LQ.nft_token_change(E.increase_liquidity_events(lg, sp), E.decrease_liquidity_events(lg, sp))
 
     prev = store.write_version(token_change(before), "nft_liquidity", W.as_datetime(split))
-    upto = logs.where(in_window(F.col("block_timestamp"), None, end))
+    upto = between(logs, None, end)
     new = LQ.nft_liquidity_state(prev, token_change(after), SN.nft_table(upto, sp), roll_back)
     return store.write_version(new, "nft_liquidity_state", W.as_datetime(end))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import abi
-from ..functions.time import in_window
+from ..functions.time import between
 from .decode import LOG_KEY, RAW_LOG_COLUMNS
 from .specs import EventSpec
 
@@ -31,7 +31,7 @@ def protocol_logs(logs: DataFrame, specs: list[EventSpec], use_contracts: bool,
             t = t & (F.lower(F.col("address")) == F.lit(s.contract_address))
         terms.append(t)
     cond = reduce(lambda a, b: a | b, terms) & (F.size("topics") > 0)
-    return logs.where(in_window(F.col("block_timestamp"), last, next_) & cond).select(*RAW_LOG_COLUMNS).distinct()
+    return between(logs, last, next_).where(cond).select(*RAW_LOG_COLUMNS).distinct()
 
 
 def core_filtered_logs(logs: DataFrame, specs: list[EventSpec], last, next_) -> DataFrame:

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import in_window, ts, window_end
+from ..functions.time import between, ts, window_end
 from ..operators import events as E
 from ..operators import liquidity, nfts, pools, positions
 from ..operators.specs import EventSpec
@@ -125,7 +125,7 @@ def core_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, star
 
 def backfill_core_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
     """All daily core snapshots for windows ending in ``(start, end]``, with no earlier state."""
-    rng = logs.where(in_window(F.col("block_timestamp"), as_datetime(start), as_datetime(end)))
+    rng = between(logs, as_datetime(start), as_datetime(end))
     return core_snapshots(rng, specs, seed, start, end, core_history(rng, specs, end))
 
 
@@ -188,7 +188,7 @@ def nft_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, start
 
 def backfill_nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end) -> DataFrame:
     """All daily NFT snapshots for windows ending in ``(start, end]``, with no earlier state."""
-    rng = logs.where(in_window(F.col("block_timestamp"), as_datetime(start), as_datetime(end)))
+    rng = between(logs, as_datetime(start), as_datetime(end))
     return nft_snapshots(rng, specs, seed, start, end, nft_history(rng, specs, end))
 
 
