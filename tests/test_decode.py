@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickledger.operators import decode as D
@@ -73,3 +75,17 @@ def test_nft_transfer_needs_manager_and_four_topics(spark):
     logs.nft_transfer(1, 3, 2**63, L.addr(0), L.addr(9))                             # id beyond bigint: dropped
     out = E.nft_transfer_events(logs.df(spark), _specs(spark)).collect()
     assert [(r.token_id, r.is_mint, r.owner) for r in out] == [(42, True, L.addr(9))]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**160 - 1), st.integers(-(2**23), 2**23 - 1), st.integers(-(2**23), 2**23 - 1),
+                          st.integers(0, 10**38 - 1), st.integers(0, 2**256 - 1)), min_size=1, max_size=25))
+def test_mint_round_trip(spark, rows):
+    logs = L.Logs()
+    for i, (owner, lo, hi, amount, a0) in enumerate(rows):
+        logs.mint(1 + i, 0, L.addr(0xBEEF), L.addr(owner), lo, hi, amount, a0=a0, a1=i)
+    got = {r.block_number: r for r in E.mint_events(logs.df(spark), _specs(spark)).collect()}
+    assert len(got) == len(rows)
+    for i, (owner, lo, hi, amount, a0) in enumerate(rows):
+        r = got[1 + i]
+        assert (r.owner, r.tick_lower, r.tick_upper, int(r.amount), r.amount_0, r.amount_1) == (L.addr(owner), lo, hi, amount, str(a0), str(i))

@@ -72,7 +72,9 @@ def matches(spec: EventSpec) -> Column:
 
 
 def _bits(abi_type: str) -> int:
-    return int(abi_type.lstrip("uint") or 256)
+    """Width of an ``intN`` / ``uintN`` type; a bare ``int`` or ``uint`` is 256 bits."""
+    digits = abi_type[4:] if abi_type.startswith("uint") else abi_type[3:]
+    return int(digits or 256)
 
 
 def _out_of_range(inp: AbiInput, w: str) -> Column | None:
@@ -116,12 +118,6 @@ def reject_reason(spec: EventSpec, checked: bool = False) -> Column:
     )
 
 
-def shape_ok(spec: EventSpec) -> Column:
-    """Topic count, hex and data length are right; ranges are not checked."""
-    reason = reject_reason(spec)
-    return reason.isNull() | (reason == "out_of_range")
-
-
 def typed_value(inp: AbiInput, w: str) -> Column:
     """Value of one input in its typed-table type (see ``specs.spark_type``)."""
     t = inp.type
@@ -142,20 +138,6 @@ def typed_value(inp: AbiInput, w: str) -> Column:
     return F.concat(F.lit("0x"), F.expr(w))
 
 
-def text_value(inp: AbiInput, w: str) -> Column:
-    """Value of one input as text: addresses, decimal integers, true/false."""
-    t = inp.type
-    if t == "address":
-        return abi.address(w)
-    if t.startswith("uint"):
-        return abi.uint_text(w)
-    if t.startswith("int"):
-        return abi.int_text(w)
-    if t == "bool":
-        return F.when(abi.is_zero(w), F.lit("false")).otherwise(F.lit("true"))
-    return F.concat(F.lit("0x"), F.expr(w))
-
-
 def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed table of one event: log key, time, lower-cased emitter and one column per input.
 

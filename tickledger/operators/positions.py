@@ -48,7 +48,7 @@ def amounts(liquidity: Column, tick_lower: Column, tick_upper: Column, tick: Col
     return F.when(ok, F.struct(a0.alias("amount_0"), a1.alias("amount_1")))
 
 
-def _amounts_of(df_cols: dict | None = None) -> Column:
+def _amounts_of() -> Column:
     return amounts(F.col("liquidity"), F.col("tick_lower"), F.col("tick_upper"), F.col("tick"),
                    F.col("sqrt_price_x96"), F.col("decimals_0"), F.col("decimals_1"))
 
