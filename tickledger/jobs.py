@@ -313,7 +313,9 @@ def position_amounts(spark, d):
 def wallet_token_holdings(spark, d):
     logs, sp = _inputs(spark, d)
     seed = tables.token_seed(spark, d)
-    return PS.wallet_token_holdings(SN.core_positions(logs, sp, seed), SN.nft_positions(logs, sp, seed), E.manager_address(sp))
+    info = SN.pool_info(logs, sp, seed)
+    core = SN.core_positions(logs, sp, seed, info=info)
+    return PS.wallet_token_holdings(core, SN.nft_positions(logs, sp, seed, info=info), E.manager_address(sp))
 
 
 def pool_locked_amounts(spark, d):

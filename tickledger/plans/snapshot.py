@@ -31,8 +31,11 @@ def pool_info(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_log
     return pools.pools_info(pool_table(logs, specs, seed), last_swaps(logs if swap_logs is None else swap_logs, specs))
 
 
-def core_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None) -> DataFrame:
-    return positions.core_positions(core_change(logs, specs), pool_info(logs, specs, seed, swap_logs))
+def core_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None,
+                   info: DataFrame | None = None) -> DataFrame:
+    """Open direct positions; pass ``info`` to share one pool-state computation between jobs."""
+    info = pool_info(logs, specs, seed, swap_logs) if info is None else info
+    return positions.core_positions(core_change(logs, specs), info)
 
 
 def nft_table(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
@@ -46,5 +49,8 @@ def nft_change(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     return liquidity.with_nft(token_change, nft_table(logs, specs))
 
 
-def nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None) -> DataFrame:
-    return positions.nft_positions(nft_change(logs, specs), pool_info(logs, specs, seed, swap_logs))
+def nft_positions(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None,
+                  info: DataFrame | None = None) -> DataFrame:
+    """Open NFT positions; pass ``info`` to share one pool-state computation between jobs."""
+    info = pool_info(logs, specs, seed, swap_logs) if info is None else info
+    return positions.nft_positions(nft_change(logs, specs), info)
