@@ -183,3 +183,15 @@ def test_daily_nft_equals_snapshot_of_its_range(spark, sf01):
     last_day = logs.where(in_window(F.col("block_timestamp"), "2025-06-14 00:00:00", end))
     expected = SN.nft_positions(rng, sp, tables.token_seed(spark, sf01), swap_logs=last_day)
     assert _rows(got) == _rows(expected.select(*got.columns))
+
+
+def test_cursor_records_every_window(spark, sf001):
+    logs = tables.logs(spark, sf001)
+    sp = S.load_specs(tables.specs(spark, sf001))
+    store = Store(spark, new_run_dir(spark, "test_cursor_windows"))
+    cursors = tables.read_table(spark, sf001, "protocol_cursors")
+    DY.run_core_daily(spark, logs, sp, tables.token_seed(spark, sf001), cursors, store, "2025-06-03 00:00:00")
+    rows = spark.read.parquet(store.path("cursors", f"protocol={DY.CORE}")).orderBy("last_block_timestamp").collect()
+    assert [r.last_block_timestamp for r in rows] == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)]
+    assert [r.state_version for r in rows] == [None, None, dt.datetime(2025, 6, 3)]
+    assert store.read_cursor(DY.CORE) == (dt.datetime(2025, 6, 3), dt.datetime(2025, 6, 3))

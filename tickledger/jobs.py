@@ -14,7 +14,6 @@ used throughout the documentation and tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import session
 from .functions.time import between

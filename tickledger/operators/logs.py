@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import abi
 from ..functions.time import between
-from .decode import LOG_KEY, RAW_LOG_COLUMNS
+from .decode import RAW_LOG_COLUMNS
 from .specs import EventSpec
 
 

@@ -19,17 +19,6 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CURSOR = T.StructType(
-    [
-        T.StructField("protocol", T.StringType()),
-        T.StructField("last_block_timestamp", T.TimestampType()),
-        T.StructField("state_version", T.TimestampType()),
-        T.StructField("written_at", T.TimestampType()),
-    ]
-)
-
 
 _FMT = "yyyy-MM-dd HH:mm:ss"
 
@@ -102,16 +91,31 @@ class Store:
         return self.read(table)
 
     # Cursors -----------------------------------------------------------------
-    def write_cursor(self, protocol: str, last: dt.datetime, state_version: dt.datetime | None) -> None:
+    def write_cursor(self, protocol: str, last: dt.datetime, state_version: dt.datetime | None,
+                     passed: list[dt.datetime] = ()) -> None:
+        """Record that ``protocol`` is processed up to ``last`` (and through each of ``passed``).
+
+        Every window end gets its own row, written together after the data, so
+        the cursor's history shows each window; only the furthest row names
+        the saved state version.
+        """
         # Timestamps travel as UTC text so the Python process's zone never shifts them.
-        row = [(protocol, _text(last), _text(state_version), _text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))]
-        df = self.spark.createDataFrame(row, "protocol string, l string, s string, w string").select(
+        now = _text(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        ends = sorted(set(passed) | {last})
+        rows = [(protocol, _text(e), _text(state_version) if e == last else None, now, stamp(e)) for e in ends]
+        df = self.spark.createDataFrame(rows, "protocol string, l string, s string, w string, at string").select(
             "protocol",
             F.col("l").cast("timestamp").alias("last_block_timestamp"),
             F.col("s").cast("timestamp").alias("state_version"),
             F.col("w").cast("timestamp").alias("written_at"),
+            "at",
+        )
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("at")
+            .parquet(self.path("cursors", f"protocol={protocol}"))
         )
-        df.write.mode("overwrite").parquet(self.path("cursors", f"protocol={protocol}", f"at={stamp(last)}"))
 
     def read_cursor(self, protocol: str):
         """The protocol's furthest cursor row, or None when it never ran here."""
