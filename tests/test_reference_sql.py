@@ -26,7 +26,7 @@ def _duck(d, sql):
 
 
 @pytest.mark.parametrize("name", ["core_liquidity_change", "transfers_since", "new_token_addresses", "token_seed_load",
-                                  "protocol_next_window"])
+                                  "protocol_next_window", "pool_dimension", "event_topic_census", "daily_windows"])
 @pytest.mark.parametrize("where", ["sf01", "odd_dir"])
 def test_job_equals_reference_sql(spark, request, name, where):
     d = request.getfixturevalue(where)
