@@ -100,12 +100,10 @@ def test_streams_end_where_batch_does(spark, sf001, tmp_path, name, batch):
         SP.keep_pool_state(stream(), sp, root)
         got = SP.pool_state(spark, root)
     elif name == "stream_core_positions":
-        for keep in (SP.keep_core_liquidity, SP.keep_pool_state, SP.keep_pools):
-            keep(stream(), sp, root)
+        SP.keep_core(stream(), sp, root)
         got = SP.core_positions(spark, root, seed)
     else:
-        for keep in (SP.keep_nft_liquidity, SP.keep_nft_owners, SP.keep_mint_halves, SP.keep_pool_state, SP.keep_pools):
-            keep(stream(), sp, root)
+        SP.keep_nft(stream(), sp, root)
         got = SP.nft_positions(spark, root, seed)
     expected = getattr(jobs, batch)(spark, sf001).select(*got.columns)
     assert _rows(got) == _rows(expected)
@@ -113,8 +111,11 @@ def test_streams_end_where_batch_does(spark, sf001, tmp_path, name, batch):
     files = sorted(f for f in os.listdir(land) if f.endswith(".parquet"))
     shutil.copy(os.path.join(land, files[-1]), os.path.join(land, "again-" + files[-1]))
     if name == "stream_core_positions":
-        SP.keep_core_liquidity(stream(), sp, root)
+        SP.keep_core(stream(), sp, root)
         assert _rows(SP.core_positions(spark, root, seed)) == _rows(expected)
+    if name == "stream_nft_positions":
+        SP.keep_nft(stream(), sp, root)
+        assert _rows(SP.nft_positions(spark, root, seed)) == _rows(expected)
 
 
 def test_stream_decode_matches_batch(spark, sf001):

@@ -45,20 +45,14 @@ def stream_nft_owners(spark: SparkSession, d: str, root: str | None = None) -> D
 def stream_core_positions(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
     sp, run = _prep(spark, d, "stream_core_positions")
     root = root or run
-    SP.keep_core_liquidity(_logs(spark, d), sp, root)
-    SP.keep_pool_state(_logs(spark, d), sp, root)
-    SP.keep_pools(_logs(spark, d), sp, root)
+    SP.keep_core(_logs(spark, d), sp, root)
     return SP.core_positions(spark, root, tables.token_seed(spark, d))
 
 
 def stream_nft_positions(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
     sp, run = _prep(spark, d, "stream_nft_positions")
     root = root or run
-    SP.keep_nft_liquidity(_logs(spark, d), sp, root)
-    SP.keep_nft_owners(_logs(spark, d), sp, root)
-    SP.keep_mint_halves(_logs(spark, d), sp, root)
-    SP.keep_pool_state(_logs(spark, d), sp, root)
-    SP.keep_pools(_logs(spark, d), sp, root)
+    SP.keep_nft(_logs(spark, d), sp, root)
     return SP.nft_positions(spark, root, tables.token_seed(spark, d))
 
 
