@@ -89,3 +89,11 @@ def test_mint_round_trip(spark, rows):
     for i, (owner, lo, hi, amount, a0) in enumerate(rows):
         r = got[1 + i]
         assert (r.owner, r.tick_lower, r.tick_upper, int(r.amount), r.amount_0, r.amount_1) == (L.addr(owner), lo, hi, amount, str(a0), str(i))
+
+
+def test_as_strings_matches_long_form(spark):
+    logs = L.Logs().swap(1, 0, L.addr(5), 2**96, 10**20, -5, a0=-(2**100), a1=3).df(spark)
+    sp = _specs(spark)
+    spec = S.find_spec(sp, "pool_core_mainnet", "Swap")
+    row = D.decode_event(logs, spec, as_strings=True).first()
+    assert (row.amount_0, row.sqrt_price_x96, row.tick, row.liquidity) == (str(-(2**100)), str(2**96), "-5", str(10**20))

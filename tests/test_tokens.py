@@ -92,3 +92,22 @@ def test_seed_from_csv(spark, tmp_path):
     p.write_text("address,name,symbol,decimals,type\n0xAB,Made Up,MUP,6,erc20\n0xcd,Other,OTH,,unknown\n")
     rows = {r.address: tuple(r)[1:] for r in T.token_seed_load(tables.token_seed_csv(spark, str(p))).collect()}
     assert rows == {"0xab": ("Made Up", "MUP", 6, "erc20"), "0xcd": ("Other", "OTH", None, "unknown")}
+
+
+def test_general_call_requests(spark):
+    targets = spark.createDataFrame([("0xt1", "0x" + "ab" * 20), ("0xt1", "0x" + "cd" * 20), ("0xt2", "0x" + "ef" * 20)],
+                                    "address string, holder string")
+    rows = T.contract_call_requests(targets, T.BALANCE_OF, batch_size=2, block_number=123, argument="holder").collect()
+    assert len(rows) == 3 and all(r.block_number == 123 and r.fragment == "balanceOf" for r in rows)
+    assert {r.call_data for r in rows} == {"0x70a08231" + "0" * 24 + h * 20 for h in ("ab", "cd", "ef")}
+    assert {r.batch_id for r in rows} <= {0, 1}
+
+
+def test_token_requests_share_a_batch(spark):
+    targets = spark.createDataFrame([(f"0x{i:040x}",) for i in range(100)], "token_address string")
+    rows = T.token_call_requests(targets).collect()
+    assert len(rows) == 300
+    by_addr = {}
+    for r in rows:
+        by_addr.setdefault(r.address, set()).add(r.batch_id)
+    assert all(len(b) == 1 for b in by_addr.values()) and {r.batch_id for r in rows} <= set(range(5))
