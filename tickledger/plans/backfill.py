@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import between, ts, window_end
+from ..functions.time import between, one_day, ts, window_end
 from ..operators import events as E
 from ..operators import liquidity, nfts, pools, positions
 from ..operators.specs import EventSpec
@@ -40,10 +40,30 @@ def tag(end) -> Column:
     return F.least(window_end(F.col("block_timestamp")), ts(end))
 
 
-def _covered(start_col: Column, until_col: Column, ends: list[dt.datetime]) -> Column:
-    """Window ends in ``[start_col, until_col)`` (open on the right when ``until_col`` is NULL)."""
-    arr = F.array(*[ts(e) for e in ends])
-    return F.explode(F.filter(arr, lambda x: (x >= start_col) & (until_col.isNull() | (x < until_col))))
+def _covered(start_col: Column, until_col: Column, start, end) -> Column:
+    """Window ends in ``[start_col, until_col)`` (open on the right when ``until_col`` is NULL), one row each.
+
+    Window ends are consecutive UTC midnights, plus ``end`` itself when it is
+    not a midnight, so the covered midnights are a ``sequence`` from the range's
+    first window to the day before it ends: work in proportion to the rows
+    produced, never to the length of the backfill.
+    """
+    ends = window_ends(start, end)
+    if not ends:
+        return F.explode(F.array().cast("array<timestamp>"))
+    midnights = [e for e in ends if e.time() == dt.time(0)]
+    tail = ends[-1] if ends[-1].time() != dt.time(0) else None
+    empty = F.array().cast("array<timestamp>")
+    days = empty
+    if midnights:
+        lo = F.greatest(start_col, ts(midnights[0]))
+        hi = F.when(until_col.isNull(), ts(midnights[-1])).otherwise(
+            F.least(F.date_trunc("day", until_col - F.expr("INTERVAL 1 MICROSECOND")), ts(midnights[-1]))
+        )
+        days = F.when(lo <= hi, F.sequence(lo, hi, one_day())).otherwise(empty)
+    if tail is not None:
+        days = F.concat(days, F.when((start_col <= ts(tail)) & until_col.isNull(), F.array(ts(tail))).otherwise(empty))
+    return F.explode(days)
 
 
 def _running(per_window: DataFrame, key: list[str], agg: dict[str, str]) -> DataFrame:
@@ -116,9 +136,8 @@ def core_history(rng: DataFrame, specs: list[EventSpec], end, base: DataFrame |
 def core_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end, history: DataFrame,
                    base_pools: DataFrame | None = None) -> DataFrame:
     """Positions of every window ending in ``(start, end]`` from a liquidity history."""
-    ends = window_ends(start, end)
     open_windows = history.where(F.col("liquidity") > 0).select(
-        *liquidity.CORE_KEY, "liquidity", _covered(F.col("window_end"), F.col("valid_until"), ends).alias("window_end")
+        *liquidity.CORE_KEY, "liquidity", _covered(F.col("window_end"), F.col("valid_until"), start, end).alias("window_end")
     )
     return _valued(open_windows, pool_info_by_window(rng, specs, seed, end, base_pools, start))
 
@@ -177,11 +196,10 @@ def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: dict[str, Dat
 def nft_snapshots(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, start, end, history: DataFrame,
                   base_pools: DataFrame | None = None) -> DataFrame:
     """NFT positions of every window ending in ``(start, end]`` from an NFT history; one row per NFT and window."""
-    ends = window_ends(start, end)
     open_windows = history.where((F.col("liquidity") > 0) & F.col("pair").isNotNull()).select(
         F.col("own.owner").alias("owner"), F.col("pair.pool").alias("pool"),
         F.col("pair.tick_lower").alias("tick_lower"), F.col("pair.tick_upper").alias("tick_upper"), "liquidity",
-        _covered(F.col("window_end"), F.col("valid_until"), ends).alias("window_end"),
+        _covered(F.col("window_end"), F.col("valid_until"), start, end).alias("window_end"),
     )
     return _valued(open_windows, pool_info_by_window(rng, specs, seed, end, base_pools, start))
 
