@@ -62,66 +62,79 @@ def _store(spark: SparkSession, label: str) -> Store:
 # Decoding ---------------------------------------------------------------------
 
 def mint_events(spark, d):
+    """Typed pool Mint events (liquidity added to a position): owner, range, exact amount, emitting pool."""
     logs, sp = _inputs(spark, d)
     return E.mint_events(logs, sp)
 
 
 def burn_events(spark, d):
+    """Typed pool Burn events (liquidity removed from a position); Burn has no sender."""
     logs, sp = _inputs(spark, d)
     return E.burn_events(logs, sp)
 
 
 def swap_events(spark, d):
+    """Typed Swap events: signed amounts, the pool's new price, liquidity and tick."""
     logs, sp = _inputs(spark, d)
     return E.swap_events(logs, sp)
 
 
 def pool_created_events(spark, d):
+    """Typed PoolCreated events: the new pool (from the payload), its tokens, fee and tick spacing."""
     logs, sp = _inputs(spark, d)
     return E.pool_created_events(logs, sp)
 
 
 def increase_liquidity_events(spark, d):
+    """Position-manager IncreaseLiquidity events: liquidity added to an NFT position."""
     logs, sp = _inputs(spark, d)
     return E.increase_liquidity_events(logs, sp)
 
 
 def decrease_liquidity_events(spark, d):
+    """Position-manager DecreaseLiquidity events: liquidity removed from an NFT position."""
     logs, sp = _inputs(spark, d)
     return E.decrease_liquidity_events(logs, sp)
 
 
 def nft_transfer_events(spark, d):
+    """Position-NFT transfers read from topics, with a mint flag; token-style three-topic transfers are excluded."""
     logs, sp = _inputs(spark, d)
     return E.nft_transfer_events(logs, sp)
 
 
 def vault_deposit_events(spark, d):
+    """Typed vault Deposit events: depositor, recipient, both token amounts and shares minted."""
     logs, sp = _inputs(spark, d)
     return E.vault_deposit_events(logs, sp)
 
 
 def vault_withdraw_events(spark, d):
+    """Typed vault Withdraw events: recipient, shares burned and both token amounts."""
     logs, sp = _inputs(spark, d)
     return E.vault_withdraw_events(logs, sp)
 
 
 def decode_events_long(spark, d):
+    """Every decodable log of every spec as one row per argument, values as text: the generic decoder."""
     logs, sp = _inputs(spark, d)
     return D.decode_events_long(logs, sp)
 
 
 def decode_rejects(spark, d):
+    """Logs that match a spec but cannot be decoded, with the first failing reason, to count and set aside."""
     logs, sp = _inputs(spark, d)
     return D.decode_rejects(logs, sp)
 
 
 def event_output_schema(spark, d):
+    """Typed column name and Spark type of every spec input, derived before any log is read."""
     session.configure(spark)
     return S.event_output_schema(tables.specs(spark, d))
 
 
 def event_topic_census(spark, d):
+    """Daily log counts and emitters per topic0 and topic count, flagging topics no spec knows."""
     logs, sp = _inputs(spark, d)
     return LG.event_topic_census(logs, sp)
 
@@ -141,11 +154,13 @@ def clean_chain_logs(spark, d):
 
 
 def core_filtered_logs(spark, d, last=DAY_LAST, next_=DAY_NEXT):
+    """One window's pool-core logs (Mint, Burn, Swap, PoolCreated from any contract), stored columns unchanged."""
     logs, sp = _inputs(spark, d)
     return LG.core_filtered_logs(logs, [s for s in sp if s.protocol == E.POOL], last, next_)
 
 
 def nft_filtered_logs(spark, d, last=DAY_LAST, next_=DAY_NEXT):
+    """One window's position-NFT logs, honouring each spec's emitting contract."""
     logs, sp = _inputs(spark, d)
     return LG.nft_filtered_logs(logs, [s for s in sp if s.protocol == E.NFT], last, next_)
 
@@ -153,16 +168,19 @@ def nft_filtered_logs(spark, d, last=DAY_LAST, next_=DAY_NEXT):
 # Pools ------------------------------------------------------------------------
 
 def latest_swap(spark, d):
+    """Each pool's last swap over all logs: exact price text, pool liquidity and tick."""
     logs, sp = _inputs(spark, d)
     return SN.last_swaps(logs, sp)
 
 
 def pool_dimension(spark, d):
+    """The pool table: latest creation per pool with both tokens' decimals."""
     logs, sp = _inputs(spark, d)
     return SN.pool_table(logs, sp, tables.token_seed(spark, d))
 
 
 def pool_state(spark, d, last=STATE_DAY_LAST, next_=STATE_DAY_NEXT):
+    """Pools with their last swap inside one window; pools without a swap there are absent."""
     logs, sp = _inputs(spark, d)
     upto = between(logs, None, next_)
     window = between(logs, last, next_)
@@ -170,32 +188,38 @@ def pool_state(spark, d, last=STATE_DAY_LAST, next_=STATE_DAY_NEXT):
 
 
 def daily_pool_state(spark, d):
+    """Each pool's closing swap state and swap count per UTC day."""
     logs, sp = _inputs(spark, d)
     return P.daily_pool_state(E.swap_events(logs, sp))
 
 
 def pool_daily_swap_volume(spark, d):
+    """Swap count and absolute base-unit volume of each token per pool and UTC day."""
     logs, sp = _inputs(spark, d)
     return P.pool_daily_swap_volume(E.swap_events(logs, sp))
 
 
 def swap_price_tick_check(spark, d):
+    """Per pool, swaps whose reported tick disagrees with their reported price."""
     logs, sp = _inputs(spark, d)
     return P.swap_price_tick_check(E.swap_events(logs, sp))
 
 
 def pool_distinct_wallets_approx(spark, d):
+    """Approximate distinct trading wallets per pool and UTC date (HyperLogLog++)."""
     logs, sp = _inputs(spark, d)
     return P.pool_distinct_wallets_approx(E.swap_events(logs, sp))
 
 
 def pool_tokens_to_resolve(spark, d):
+    """Tokens used by pools but missing from the token dimension, with how many pools they block."""
     logs, sp = _inputs(spark, d)
     seed = tables.token_seed(spark, d)
     return P.pool_tokens_to_resolve(SN.pool_table(logs, sp, seed), seed)
 
 
 def pools_missing_decimals(spark, d):
+    """Pools that cannot be valued (unknown or zero decimals) and the open positions they hide."""
     logs, sp = _inputs(spark, d)
     return P.pools_missing_decimals(SN.pool_table(logs, sp, tables.token_seed(spark, d)), SN.core_change(logs, sp))
 
@@ -203,31 +227,37 @@ def pools_missing_decimals(spark, d):
 # NFTs -------------------------------------------------------------------------
 
 def nft_mint_pairs(spark, d):
+    """Each NFT mint paired with the pool Mint one log earlier, giving the NFT's pool and range."""
     logs, sp = _inputs(spark, d)
     return N.nft_mint_pairs(E.nft_transfer_events(logs, sp), E.mint_events(logs, sp)).drop("block_timestamp")
 
 
 def unpaired_nft_mints(spark, d):
+    """NFT mints with no pool Mint right before them, and the gap to the nearest earlier Mint."""
     logs, sp = _inputs(spark, d)
     return N.unpaired_nft_mints(E.nft_transfer_events(logs, sp), E.mint_events(logs, sp))
 
 
 def latest_nft_owner(spark, d):
+    """Current owner of every position NFT (recipient of its last transfer)."""
     logs, sp = _inputs(spark, d)
     return N.latest_nft_owner(E.nft_transfer_events(logs, sp))
 
 
 def nft_dimension(spark, d):
+    """The NFT table: each paired NFT's pool, range and latest owner."""
     logs, sp = _inputs(spark, d)
     return SN.nft_table(logs, sp)
 
 
 def nft_owner_history(spark, d):
+    """Every ownership of every NFT as a validity range, for owner-as-of lookups."""
     logs, sp = _inputs(spark, d)
     return N.nft_owner_history(E.nft_transfer_events(logs, sp))
 
 
 def nft_lifecycle_summary(spark, d):
+    """Per minted NFT: mint and burn time, transfers, liquidity added and removed, current owner."""
     logs, sp = _inputs(spark, d)
     return N.nft_lifecycle_summary(
         E.nft_transfer_events(logs, sp), E.increase_liquidity_events(logs, sp), E.decrease_liquidity_events(logs, sp)
@@ -237,11 +267,13 @@ def nft_lifecycle_summary(spark, d):
 # Liquidity --------------------------------------------------------------------
 
 def core_liquidity_change(spark, d):
+    """Net liquidity per (owner, pool, range): Mint amounts minus Burn amounts, exact."""
     logs, sp = _inputs(spark, d)
     return SN.core_change(logs, sp)
 
 
 def nft_liquidity_change(spark, d):
+    """Net liquidity per NFT with its pool, range and current owner."""
     logs, sp = _inputs(spark, d)
     return SN.nft_change(logs, sp)
 
@@ -258,6 +290,7 @@ def core_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
 
 
 def nft_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
+    """Accumulate saved NFT liquidity (logs up to ``split``) with the change after it, with each NFT's pool, range and owner."""
     logs, sp = _inputs(spark, d)
     store = _store(spark, "nft_liquidity_state")
     before = between(logs, None, split)
@@ -273,21 +306,25 @@ def nft_liquidity_state(spark, d, split=SPLIT, end=RANGE_END, roll_back=False):
 
 
 def core_liquidity_history(spark, d):
+    """Liquidity of each direct position after every UTC day it changed, valid until its next change."""
     logs, sp = _inputs(spark, d)
     return LQ.core_liquidity_history(E.mint_events(logs, sp), E.burn_events(logs, sp))
 
 
 def pool_tick_liquidity(spark, d):
+    """Each pool's liquidity curve: net liquidity at every range bound and active liquidity above it."""
     logs, sp = _inputs(spark, d)
     return LQ.pool_tick_liquidity(SN.core_change(logs, sp))
 
 
 def manager_liquidity_reconciliation(spark, d):
+    """The position manager's direct pool liquidity against what its NFTs report, per pool and range."""
     logs, sp = _inputs(spark, d)
     return LQ.manager_liquidity_reconciliation(SN.core_change(logs, sp), SN.nft_change(logs, sp), E.manager_address(sp))
 
 
 def position_liquidity_quantiles_approx(spark, d):
+    """Approximate median and 90th percentile of open position liquidity per pool."""
     logs, sp = _inputs(spark, d)
     return LQ.position_liquidity_quantiles_approx(SN.core_change(logs, sp))
 
@@ -295,21 +332,25 @@ def position_liquidity_quantiles_approx(spark, d):
 # Positions --------------------------------------------------------------------
 
 def core_positions(spark, d):
+    """Flagship: how much of each token every wallet holds in each pool and price range."""
     logs, sp = _inputs(spark, d)
     return SN.core_positions(logs, sp, tables.token_seed(spark, d))
 
 
 def nft_positions(spark, d):
+    """How much of each token every NFT owner holds, one row per NFT."""
     logs, sp = _inputs(spark, d)
     return SN.nft_positions(logs, sp, tables.token_seed(spark, d))
 
 
 def position_amounts(spark, d):
+    """Every liquidity key valued at its pool's last price (NULL amounts where it cannot be valued)."""
     logs, sp = _inputs(spark, d)
     return PS.position_amounts(SN.core_change(logs, sp), SN.last_swaps(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d)))
 
 
 def wallet_token_holdings(spark, d):
+    """Each wallet's total of each token over direct and NFT positions, never counting the manager's twice."""
     logs, sp = _inputs(spark, d)
     seed = tables.token_seed(spark, d)
     info = SN.pool_info(logs, sp, seed)
@@ -318,11 +359,13 @@ def wallet_token_holdings(spark, d):
 
 
 def pool_locked_amounts(spark, d):
+    """Principal held in each pool's positions, per token."""
     logs, sp = _inputs(spark, d)
     return PS.pool_locked_amounts(SN.core_positions(logs, sp, tables.token_seed(spark, d)))
 
 
 def position_range_status(spark, d):
+    """Per pool, positions with the price below, inside or above their range."""
     logs, sp = _inputs(spark, d)
     return PS.position_range_status(SN.core_positions(logs, sp, tables.token_seed(spark, d)))
 
@@ -330,11 +373,13 @@ def position_range_status(spark, d):
 # Vault ------------------------------------------------------------------------
 
 def vault_daily_flows(spark, d):
+    """Daily vault deposits and withdrawals: counts, token amounts and shares."""
     logs, sp = _inputs(spark, d)
     return V.vault_daily_flows(E.vault_deposit_events(logs, sp), E.vault_withdraw_events(logs, sp))
 
 
 def vault_share_balances(spark, d):
+    """Vault share balance of every holder after each day it changed."""
     logs, sp = _inputs(spark, d)
     return V.vault_share_balances(E.vault_deposit_events(logs, sp), E.vault_withdraw_events(logs, sp))
 
@@ -342,16 +387,19 @@ def vault_share_balances(spark, d):
 # Windows, incremental runs and backfills -----------------------------------------
 
 def daily_windows(spark, d, start=RANGE_START):
+    """Every log after ``start`` with its UTC day window (closed on the right)."""
     session.configure(spark)
     return W.daily_windows(tables.logs(spark, d), start)
 
 
 def protocol_next_window(spark, d, end=PLAN_END):
+    """Each protocol's next processing window from its cursor, capped at ``end``, and whether it is behind."""
     session.configure(spark)
     return W.protocol_next_window(tables.read_table(spark, d, "protocol_cursors"), tables.specs(spark, d), end)
 
 
 def daily_core_positions(spark, d, end=DAILY_END):
+    """Incremental pool-core run from the protocol's cursor to ``end``; returns the last window's positions."""
     logs, sp = _inputs(spark, d)
     store = _store(spark, "daily_core_positions")
     cursors = tables.read_table(spark, d, "protocol_cursors")
@@ -360,6 +408,7 @@ def daily_core_positions(spark, d, end=DAILY_END):
 
 
 def daily_nft_positions(spark, d, end=DAILY_END):
+    """Incremental position-NFT run from the protocol's cursor to ``end``; returns the last window's positions."""
     logs, sp = _inputs(spark, d)
     store = _store(spark, "daily_nft_positions")
     cursors = tables.read_table(spark, d, "protocol_cursors")
@@ -378,14 +427,17 @@ def _backfill(spark, d, kind: str, start, end) -> DataFrame:
 
 
 def backfill_core_positions(spark, d, start=RANGE_START, end=RANGE_END):
+    """Every daily pool-core snapshot from ``start`` to ``end`` in one job, written by window."""
     return _backfill(spark, d, "core", start, end)
 
 
 def backfill_nft_positions(spark, d, start=RANGE_START, end=RANGE_END):
+    """Every daily position-NFT snapshot from ``start`` to ``end`` in one job, written by window."""
     return _backfill(spark, d, "nft", start, end)
 
 
 def wallet_daily_token_holdings(spark, d, start=RANGE_START, end=RANGE_END):
+    """Each wallet's token totals at the end of every day, from the daily snapshots."""
     logs, sp = _inputs(spark, d)
     seed = tables.token_seed(spark, d)
     core = B.backfill_core_positions(logs, sp, seed, start, end)
@@ -394,6 +446,7 @@ def wallet_daily_token_holdings(spark, d, start=RANGE_START, end=RANGE_END):
 
 
 def extract_protocol_events(spark, d, protocol=E.VAULT, end=EXTRACT_END):
+    """Extraction stage of one protocol: decode its events from the cursor to ``end`` into typed tables."""
     logs, sp = _inputs(spark, d)
     store = _store(spark, "extract_protocol_events")
     cursors = tables.read_table(spark, d, "protocol_cursors")
@@ -403,40 +456,48 @@ def extract_protocol_events(spark, d, protocol=E.VAULT, end=EXTRACT_END):
 # Tokens -----------------------------------------------------------------------
 
 def transfers_since(spark, d, since=TRANSFERS_SINCE):
+    """Token transfers strictly after ``since``, as token discovery reads them."""
     session.configure(spark)
     return tables.transfers_since(tables.read_table(spark, d, "token_transfers"), since)
 
 
 def new_token_addresses(spark, d):
+    """Tokens transferred after the chain's token cursor that the token dimension lacks."""
     session.configure(spark)
     cursor = T.chain_cursor(tables.read_table(spark, d, "token_cursors"))
     return T.new_token_addresses(tables.read_table(spark, d, "token_transfers"), tables.token_seed(spark, d), cursor)
 
 
 def token_call_requests(spark, d):
+    """The name, symbol and decimals calls that resolve the new tokens, in batches."""
     return T.token_call_requests(new_token_addresses(spark, d))
 
 
 def decode_call_results(spark, d):
+    """Decoded name, symbol and decimals call results per token; one failure never spoils another call."""
     session.configure(spark)
     return T.decode_call_results(tables.read_table(spark, d, "call_responses"))
 
 
 def token_call_pivot(spark, d):
+    """Each token's three call results folded into one row with a resolution flag."""
     return T.token_call_pivot(decode_call_results(spark, d))
 
 
 def classify_tokens(spark, d):
+    """Dimension rows for resolved tokens: defaults for what failed and a type."""
     return T.classify_tokens(token_call_pivot(spark, d))
 
 
 def token_seed_load(spark, d, as_of=TP.AS_OF):
+    """Load the token dimension from its seed, one row per address, and reset the chain's token cursor."""
     session.configure(spark)
     store = _store(spark, "token_seed_load")
     return TP.load_seed(spark, store, tables.token_seed(spark, d), 1, as_of)
 
 
 def token_sync(spark, d):
+    """Add tokens newly seen in transfers, resolved from call results, and move the token cursor."""
     session.configure(spark)
     store = _store(spark, "token_sync")
     TP.init_from(store, tables.token_seed(spark, d), tables.read_table(spark, d, "token_cursors"))

@@ -29,6 +29,7 @@ def _prep(spark: SparkSession, d: str, label: str):
 
 
 def stream_pool_state(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Keep every pool's latest swap current as logs arrive; a late, older swap never replaces a newer one."""
     sp, run = _prep(spark, d, "stream_pool_state")
     root = root or run
     SP.keep_pool_state(_logs(spark, d), sp, root)
@@ -36,6 +37,7 @@ def stream_pool_state(spark: SparkSession, d: str, root: str | None = None) -> D
 
 
 def stream_nft_owners(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Keep every position NFT's owner current as transfers arrive, by (block_number, log_index)."""
     sp, run = _prep(spark, d, "stream_nft_owners")
     root = root or run
     SP.keep_nft_owners(_logs(spark, d), sp, root)
@@ -43,6 +45,7 @@ def stream_nft_owners(spark: SparkSession, d: str, root: str | None = None) -> D
 
 
 def stream_core_positions(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Keep wallet positions current from one read of the log stream; a log delivered twice counts once."""
     sp, run = _prep(spark, d, "stream_core_positions")
     root = root or run
     SP.keep_core(_logs(spark, d), sp, root)
@@ -50,6 +53,7 @@ def stream_core_positions(spark: SparkSession, d: str, root: str | None = None)
 
 
 def stream_nft_positions(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Keep NFT positions and owners current from one read of the log stream, pairing mints in any arrival order."""
     sp, run = _prep(spark, d, "stream_nft_positions")
     root = root or run
     SP.keep_nft(_logs(spark, d), sp, root)
@@ -57,6 +61,7 @@ def stream_nft_positions(spark: SparkSession, d: str, root: str | None = None) -
 
 
 def stream_decode_events(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Decode every spec's logs into long-form rows as they arrive, exactly once, with rejects set aside."""
     sp, run = _prep(spark, d, "stream_decode_events")
     root = root or run
     SD.decode_stream(_logs(spark, d), sp, root)
@@ -64,6 +69,7 @@ def stream_decode_events(spark: SparkSession, d: str, root: str | None = None) -
 
 
 def stream_new_tokens(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Keep the set of tokens absent from the dimension, with their earliest transfer, as transfers arrive."""
     session.configure(spark)
     root = root or session.new_run_dir(spark, "stream_new_tokens")
     transfers = state.file_stream(spark, d, tables.TOKEN_TRANSFERS, "token_transfers.parquet")
