@@ -196,3 +196,23 @@ def test_cursor_records_every_window(spark, sf001):
     assert [r.last_block_timestamp for r in rows] == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)]
     assert [r.state_version for r in rows] == [None, None, dt.datetime(2025, 6, 3)]
     assert store.read_cursor(DY.CORE) == (dt.datetime(2025, 6, 3), dt.datetime(2025, 6, 3))
+
+
+def test_compaction_keeps_results(spark, sf001, tmp_path):
+    from tickledger.streaming import positions as SP
+    from tickledger.streaming import state
+
+    land = _split_logs(spark, sf001, str(tmp_path / "landing"), 4)
+    root = str(tmp_path / "state")
+    sp = S.load_specs(tables.specs(spark, sf001))
+    seed = tables.token_seed(spark, sf001)
+    SP.keep_core(state.file_stream(spark, land, tables.CHAIN_LOGS, max_files_per_trigger=2), sp, root)
+    before = _rows(SP.core_positions(spark, root, seed))
+    assert "core_liquidity" in SP.compact(spark, root)
+    assert _rows(SP.core_positions(spark, root, seed)) == before
+    # Batches written after a snapshot are read together with it.
+    files = sorted(f for f in os.listdir(land) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(land, files[-1]), os.path.join(land, "again-" + files[-1]))
+    SP.keep_core(state.file_stream(spark, land, tables.CHAIN_LOGS, max_files_per_trigger=2), sp, root)
+    assert _rows(SP.core_positions(spark, root, seed)) == before
+    assert before == _rows(jobs.core_positions(spark, sf001))
