@@ -512,15 +512,18 @@ def quality_report(spark, d):
     """Checks over whole-table outputs; use :func:`operators.quality.assert_passed` to fail a run on them."""
     logs, sp = _inputs(spark, d)
     seed = tables.token_seed(spark, d)
-    pool_tab = SN.pool_table(logs, sp, seed).persist()
-    change = SN.core_change(logs, sp).persist()
-    nft_tab = SN.nft_table(logs, sp).persist()
+    # The checked tables are written once below the run's shared folder, so every rule reads them
+    # instead of recomputing them, and nothing stays cached in the session.
+    store = _store(spark, "quality_report")
+    pool_tab = store.replace(SN.pool_table(logs, sp, seed), "pools")
+    change = store.replace(SN.core_change(logs, sp), "core_liquidities")
+    nft_tab = store.replace(SN.nft_table(logs, sp), "nfts")
     t = {
         "pools": pool_tab,
         "nfts": nft_tab,
         "core_liquidities": change,
-        "nft_liquidities": SN.nft_change(logs, sp),
-        "core_positions": PS.core_positions(change, P.pools_info(pool_tab, SN.last_swaps(logs, sp))),
-        "tokens": T.token_seed_load(seed),
+        "nft_liquidities": store.replace(SN.nft_change(logs, sp), "nft_liquidities"),
+        "core_positions": store.replace(PS.core_positions(change, P.pools_info(pool_tab, SN.last_swaps(logs, sp))), "core_positions"),
+        "tokens": store.replace(T.token_seed_load(seed), "tokens"),
     }
-    return Q.quality_report(t, D.decode_rejects(logs, sp))
+    return Q.quality_report(t, store.replace(D.decode_rejects(logs, sp), "decode_rejects"))
