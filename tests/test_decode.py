@@ -97,3 +97,22 @@ def test_as_strings_matches_long_form(spark):
     spec = S.find_spec(sp, "pool_core_mainnet", "Swap")
     row = D.decode_event(logs, spec, as_strings=True).first()
     assert (row.amount_0, row.sqrt_price_x96, row.tick, row.liquidity) == (str(-(2**100)), str(2**96), "-5", str(10**20))
+
+
+def test_clean_logs_quarantine_reasons(spark):
+    from tickledger.operators import logs as LG
+
+    pool, owner = L.addr(0xBEEF), L.addr(0xA11CE)
+    logs = L.Logs()
+    logs.mint(1, 0, pool, owner, -60, 60, 5)
+    logs.add(1, 0, pool.upper().replace("0X", "0x"), [L.T_MINT.upper().replace("0X", "0x"), L.topic(owner), L.topic(-60), L.topic(60)],
+             L.data(owner, 5, 1, 1).upper().replace("0X", "0x"))                     # a mixed-case copy of the same log
+    logs.add(2, 0, pool, [], "0x")                                                    # empty topics are well formed
+    logs.add(3, 0, pool, [L.T_MINT], None)                                            # made-up bad row: no data
+    logs.add(4, 0, pool, [L.T_MINT], "0x1234")                                        # made-up bad row: half a word
+    logs.add(5, 0, pool, [L.T_MINT + "00"], "0x")                                     # made-up bad row: long topic
+    clean, quarantine = LG.clean_chain_logs(logs.df(spark))
+    rows = clean.collect()
+    assert sorted((r.block_number, r.log_index) for r in rows) == [(1, 0), (2, 0)]
+    assert all(r.address == r.address.lower() and r.data == r.data.lower() for r in rows)
+    assert {r.block_number: r.reason for r in quarantine.collect()} == {3: "bad_data", 4: "bad_data", 5: "bad_topic"}
