@@ -111,3 +111,14 @@ def test_token_requests_share_a_batch(spark):
     for r in rows:
         by_addr.setdefault(r.address, set()).add(r.batch_id)
     assert all(len(b) == 1 for b in by_addr.values()) and {r.batch_id for r in rows} <= set(range(5))
+
+
+def test_seed_load_replaces_cursor_rows(spark):
+    store = Store(spark, new_run_dir(spark, "test_seed_cursor"))
+    seed = spark.createDataFrame([("0xAB", "A", "A", 6, "erc20")], tables.TOKENS)
+    old = spark.createDataFrame([(1, dt.datetime(2025, 6, 1)), (1, dt.datetime(2025, 6, 2))], tables.TOKEN_CURSORS)
+    TP.init_from(store, seed, old)
+    TP.load_seed(spark, store, seed)
+    rows = store.read("token_cursors").collect()
+    assert [(r.chain, r.last_block_timestamp) for r in rows] == [(1, dt.datetime(2023, 12, 26, 23, 59, 59))]
+    assert [r.address for r in store.read("tokens").collect()] == ["0xab"]
