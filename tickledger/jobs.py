@@ -522,7 +522,9 @@ def quality_report(spark, d):
         "pools": pool_tab,
         "nfts": nft_tab,
         "core_liquidities": change,
-        "nft_liquidities": store.replace(SN.nft_change(logs, sp), "nft_liquidities"),
+        "nft_liquidities": store.replace(
+            LQ.with_nft(LQ.change_from_moves(E.nft_moves(logs, sp), ["token_id"]), nft_tab), "nft_liquidities"
+        ),
         "core_positions": store.replace(PS.core_positions(change, P.pools_info(pool_tab, SN.last_swaps(logs, sp))), "core_positions"),
         "tokens": store.replace(T.token_seed_load(seed), "tokens"),
     }
