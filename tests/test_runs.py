@@ -216,3 +216,14 @@ def test_compaction_keeps_results(spark, sf001, tmp_path):
     SP.keep_core(state.file_stream(spark, land, tables.CHAIN_LOGS, max_files_per_trigger=2), sp, root)
     assert _rows(SP.core_positions(spark, root, seed)) == before
     assert before == _rows(jobs.core_positions(spark, sf001))
+
+
+def test_backfill_plans_have_no_pairwise_joins(spark, sf001):
+    logs = tables.logs(spark, sf001)
+    sp = S.load_specs(tables.specs(spark, sf001))
+    seed = tables.token_seed(spark, sf001)
+    for df in (B.backfill_core_positions(logs, sp, seed, "2025-05-31 00:00:00", "2025-06-05 00:00:00"),
+               B.backfill_nft_positions(logs, sp, seed, "2025-05-31 00:00:00", "2025-06-05 00:00:00")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
