@@ -8,6 +8,7 @@ stays on, so an overflowing decimal sum fails loudly instead of wrapping.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,11 +45,14 @@ def build(master: str = "local[*]", app: str = "tickledger", shuffle_partitions:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and saved state.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a
-    local run) is a fresh local folder made and recorded there.
+    Read from ``spark.checkpoint.dir``. Only a local session without the
+    setting gets a fresh local folder, recorded there; on a cluster a missing
+    setting raises, since executors could not see a folder of the driver's.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="tickledger-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
