@@ -28,9 +28,21 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to an existing session."""
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
+    _show_package(spark)
     return spark
 
 
+def _show_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the session's own process has it from.
+
+    Where executors have no such folder, install the package there or pass it with ``--py-files``.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, known)])
+
+
 def build(master: str = "local[*]", app: str = "tickledger", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests."""
     builder = SparkSession.builder.master(master).appName(app)
@@ -39,6 +51,7 @@ def build(master: str = "local[*]", app: str = "tickledger", shuffle_partitions:
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    _show_package(spark)
     return spark
 
 
