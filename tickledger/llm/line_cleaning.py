@@ -41,6 +41,16 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds columns that are computed once per row, whatever later uses or filters them.
+
+    A generator of one row does this: the optimiser copies plain expressions
+    into their uses, here into lambdas that run for every word.
+    """
+    others = [c for c in rows.columns if c not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*[v.alias(k) for k, v in columns.items()]))))
+
+
 def _without(text: Column, characters: str) -> Column:
     for c in characters:
         text = F.replace(text, F.lit(c), F.lit(""))
@@ -98,17 +108,15 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     column made here.
     """
     text = text_or_empty()
-    made = docs.withColumn("words", words_of(text)).withColumn("lines", F.split(text, "\n"))
+    made = _with_computed(docs, {"words": words_of(text), "lines": F.split(text, "\n")})
     worded = F.filter("lines", lambda x: F.length(_without(x, WHITE_SPACE)) > 0)
-    good = F.filter("lines", lambda x: ~_is_bad_line(x))
-    n_words = F.size("words").cast("long")
-    made = made.withColumns({
-        "n_words": n_words,
+    made = _with_computed(made, {
+        "n_words": F.size("words").cast("long"),
         "word_chars": F.length(_without(text, WHITE_SPACE)).cast("long"),
         "n_symbols": _count(text, SYMBOLS).cast("long"),
         "n_dup_lines": _let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": _words_in_repeated_phrases(F.col("words")),
-        "clean_text": F.array_join(good, "\n"),
+        "clean_text": F.array_join(F.filter("lines", lambda x: ~_is_bad_line(x)), "\n"),
     }).drop("words", "lines")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     lost = F.col("word_chars") - F.length(_without(F.col("clean_text"), WHITE_SPACE))
