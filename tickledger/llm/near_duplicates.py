@@ -5,13 +5,14 @@ SIMILARITY or more; a group is what links connect. Texts with the same set are
 one node from the start, so exact copies cost nothing more.
 
 Candidates come from prefix filters. Put a set's tokens in any order that is the
-same for all documents: two sets that link must share one of the first few. Here
-this must hold under several orders at once before a pair is compared. All
-orders put tokens last that many documents have, so a passage that a third of
-the corpus quotes brings no pairs together.
+same for all documents: of two sets that link, the first tokens must share some.
+How many grows with the length of text that is looked at, so a document that
+only quotes a passage drops out. This must hold under several orders at once
+before a pair is compared. All orders put tokens last that many documents have,
+so a passage that a third of the corpus quotes brings no pairs together.
 
 Pairs within a group of copies are not all compared. Under each shared token one
-member, the one with most shared tokens, is compared with the others, and those
+member, the one with fewest tokens of its own, is compared with the others, and those
 it links are one group from then on. Only members that are still in different
 groups after a few turns are compared one by one, each with all others, so no
 link between groups is missed.
@@ -98,10 +99,19 @@ def common_tokens(sets: DataFrame) -> np.ndarray:
     return _bit_set(common, _SLOT_BITS)
 
 
+def _needed(n):
+    """How many of its first tokens a set of ``n`` shares with any set that it links to, or that set's number if smaller."""
+    return n // 10 + 1
+
+
 def _prefix(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
-    """The first tokens of a set under an order, enough that a linked set shares one of them."""
+    """The first tokens of a set under an order.
+
+    At most a fifth of the set is missing from a linked set, so this many more
+    than a fifth hold the first ``_needed`` tokens that both have.
+    """
     n = len(tokens)
-    size = n - -(-SIMILARITY * n // 100) + 1
+    size = min(n, n - -(-SIMILARITY * n // 100) + _needed(n))
     keys = (mix(tokens, order) >> np.uint64(1)) | common[_slots(tokens)].astype(np.uint64) << np.uint64(63)
     return np.partition(keys, size - 1)[:size] if size < n else keys
 
@@ -147,7 +157,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
                 linked = 100 * small >= SIMILARITY * large
                 if linked:
                     (x, x_first), (y, y_first) = prefixes(node, a), prefixes(other, b)
-                    linked = all(shared(p, q) for p, q in zip(x_first, y_first))
+                    linked = all(shared(p, q) >= _needed(min(len(x), len(y))) for p, q in zip(x_first, y_first))
                     if linked:
                         both = shared(x, y)
                         linked = 100 * both >= SIMILARITY * (len(x) + len(y) - both)
@@ -156,7 +166,6 @@ def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
 
     own = sets.select("node", "tokens")
     other = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
-    other = other.join(pairs.select("other").distinct(), "other", "left_semi")
     rows = pairs.join(own, "node").join(other, "other").select("node", "other", "tokens", "other_tokens")
     return rows.mapInArrow(verify, "node long, other long")
 
@@ -203,10 +212,18 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _split_tokens(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Postings with their groups, of those tokens whose documents are in several groups."""
+    """Postings with their groups, of those tokens whose documents are in several groups.
+
+    A set with ``n`` tokens, ``held`` of them in any other set, can only link to
+    sets of at most held / 0.8 + held - n tokens. Where a token has none so
+    small, the set is left out.
+    """
     placed = shared.join(groups, "node")
-    split = placed.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
-    return stored(placed.join(split, "token"), "split-tokens")
+    smallest = placed.groupBy("token").agg(F.min("n").alias("smallest"))
+    largest_partner = F.col("held") * (100 + SIMILARITY) / SIMILARITY - F.col("n")
+    hopeful = placed.join(smallest, "token").where(F.col("smallest") <= largest_partner).drop("smallest")
+    split = hopeful.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
+    return stored(hopeful.join(split, "token"), "split-tokens")
 
 
 def _turn_pairs(split: DataFrame, rank: Column) -> DataFrame:
@@ -220,9 +237,10 @@ def _left_pairs(split: DataFrame) -> DataFrame:
     """All pairs under a token that lie in different groups: members outside its largest group, each with all others."""
     sizes = split.groupBy("token", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "root")).getField("root").alias("largest"))
-    outside = split.join(largest, "token").where("root <> largest").select("token", "node", "root")
-    others = split.select("token", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = outside.join(others, "token").where("root <> other_root")
+    outside = split.join(largest, "token").where("root <> largest").select("token", "node", "root", "n", "held")
+    others = split.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n", "held"))).withColumnRenamed("other_node", "other")
+    both = F.least("held", "other_held")
+    pairs = outside.join(others, "token").where((F.col("root") != F.col("other_root")) & (both * (100 + SIMILARITY) >= (F.col("n") + F.col("other_n")) * SIMILARITY))
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
@@ -236,7 +254,15 @@ def group_nodes(table: DataFrame) -> DataFrame:
         .where("lo <> hi").select("token", "node").distinct(),
         "shared-tokens",
     )
-    scores = shared.groupBy("node").agg(F.count("*").alias("n_shared"))
+    sizes = table.where("node is not null").select("node", "n_shingles").distinct()
+    # The smallest set that a set of n links to has 80 % of its tokens.
+    scores = stored(
+        shared.groupBy("node").agg(F.count("*").alias("n_shared")).join(sizes, "node")
+        .where(F.col("n_shared") >= F.floor(F.col("n_shingles") * SIMILARITY / 1000) + 1)
+        # Tokens after the first ones may all be in other sets.
+        .select("node", F.col("n_shingles").alias("n"), (F.ceil(F.col("n_shingles") * SIMILARITY / 100) - F.floor(F.col("n_shingles") / 10) - 1 + F.col("n_shared")).alias("held")),
+        "scores",
+    )
     groups = stored(scores.select("node", F.col("node").alias("root")), "groups")
     sets = stored(_only(table, groups), "candidate-sets")
     shared = shared.join(scores, "node")
@@ -244,7 +270,7 @@ def group_nodes(table: DataFrame) -> DataFrame:
         split = _split_tokens(shared, groups)
         if split.isEmpty():
             return groups
-        rank = F.col("n_shared") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        rank = F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
         groups = _regroup(groups, stored(_linked(_turn_pairs(split, rank), sets, common), "links"))
     return _regroup(groups, stored(_linked(_left_pairs(_split_tokens(shared, groups)), sets, common), "links"))
 
