@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from .files import NewFile, StoredFile
 from .tables import open_table, stored, text_or_empty
 
 _VERSION = b"WARC/1."
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _CHUNK = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -92,6 +94,8 @@ def _checked(start: int, end: int, record: bytes) -> Record:
     head, found, rest = record.partition(b"\r\n\r\n")
     if not found or not head.startswith(_VERSION):
         raise ValueError("no record header")
+    if _VERSION_LINE.search(head, 1):
+        raise ValueError("header runs into another record")
     fields = _fields(head)
     length = fields.get("content-length", "")
     if not length.isdigit() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
