@@ -14,9 +14,10 @@ used throughout the documentation and tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import session
-from .functions.time import between
+from .functions.time import between, ts
 from .operators import decode as D
 from .operators import events as E
 from .operators import liquidity as LQ
@@ -55,8 +56,9 @@ def _inputs(spark: SparkSession, d: str):
     return tables.logs(spark, d), S.load_specs(tables.specs(spark, d))
 
 
-def _store(spark: SparkSession, label: str) -> Store:
-    return Store(spark, session.new_run_dir(spark, label))
+def _store(spark: SparkSession, label: str, root: str | None = None) -> Store:
+    """Saved state below ``root``; a later call with the same root goes on from it. Without one, a new folder."""
+    return Store(spark, root or session.new_run_dir(spark, label))
 
 
 # Decoding ---------------------------------------------------------------------
@@ -398,42 +400,40 @@ def protocol_next_window(spark, d, end=PLAN_END):
     return W.protocol_next_window(tables.read_table(spark, d, "protocol_cursors"), tables.specs(spark, d), end)
 
 
-def daily_core_positions(spark, d, end=DAILY_END):
+def daily_core_positions(spark, d, end=DAILY_END, root=None):
     """Incremental pool-core run from the protocol's cursor to ``end``; returns the last window's positions."""
     logs, sp = _inputs(spark, d)
-    store = _store(spark, "daily_core_positions")
+    store = _store(spark, "daily_core_positions", root)
     cursors = tables.read_table(spark, d, "protocol_cursors")
     DY.run_core_daily(spark, logs, sp, tables.token_seed(spark, d), cursors, store, end)
     return DY.positions_at(store, "core_positions", end)
 
 
-def daily_nft_positions(spark, d, end=DAILY_END):
+def daily_nft_positions(spark, d, end=DAILY_END, root=None):
     """Incremental position-NFT run from the protocol's cursor to ``end``; returns the last window's positions."""
     logs, sp = _inputs(spark, d)
-    store = _store(spark, "daily_nft_positions")
+    store = _store(spark, "daily_nft_positions", root)
     cursors = tables.read_table(spark, d, "protocol_cursors")
     DY.run_nft_daily(spark, logs, sp, tables.token_seed(spark, d), cursors, store, end)
     return DY.positions_at(store, "nft_positions", end)
 
 
-def _backfill(spark, d, kind: str, start, end) -> DataFrame:
+def _backfill(spark, d, kind: str, start, end, root) -> DataFrame:
     logs, sp = _inputs(spark, d)
-    seed = tables.token_seed(spark, d)
-    store = _store(spark, f"backfill_{kind}_positions")
-    fn = B.backfill_core_positions if kind == "core" else B.backfill_nft_positions
-    store.append_partition(fn(logs, sp, seed, start, end), f"{kind}_positions")
-    store.write_cursor(DY.CORE if kind == "core" else DY.NFT, W.as_datetime(end), W.as_datetime(end))
-    return store.read(f"{kind}_positions", PS.POSITION_SCHEMA + ", window_end timestamp").select(*PS.POSITION_COLUMNS, "window_end")
+    store = _store(spark, f"backfill_{kind}_positions", root)
+    DY.run_backfill(logs, sp, tables.token_seed(spark, d), store, DY.CORE if kind == "core" else DY.NFT, start, end)
+    kept = store.read(f"{kind}_positions", PS.POSITION_SCHEMA + ", window_end timestamp").select(*PS.POSITION_COLUMNS, "window_end")
+    return kept.where((F.col("window_end") > ts(W.as_datetime(start))) & (F.col("window_end") <= ts(W.as_datetime(end))))
 
 
-def backfill_core_positions(spark, d, start=RANGE_START, end=RANGE_END):
+def backfill_core_positions(spark, d, start=RANGE_START, end=RANGE_END, root=None):
     """Every daily pool-core snapshot from ``start`` to ``end`` in one job, written by window."""
-    return _backfill(spark, d, "core", start, end)
+    return _backfill(spark, d, "core", start, end, root)
 
 
-def backfill_nft_positions(spark, d, start=RANGE_START, end=RANGE_END):
+def backfill_nft_positions(spark, d, start=RANGE_START, end=RANGE_END, root=None):
     """Every daily position-NFT snapshot from ``start`` to ``end`` in one job, written by window."""
-    return _backfill(spark, d, "nft", start, end)
+    return _backfill(spark, d, "nft", start, end, root)
 
 
 def wallet_daily_token_holdings(spark, d, start=RANGE_START, end=RANGE_END):
@@ -445,10 +445,10 @@ def wallet_daily_token_holdings(spark, d, start=RANGE_START, end=RANGE_END):
     return B.wallet_daily_token_holdings(core, nft, E.manager_address(sp))
 
 
-def extract_protocol_events(spark, d, protocol=E.VAULT, end=EXTRACT_END):
+def extract_protocol_events(spark, d, protocol=E.VAULT, end=EXTRACT_END, root=None):
     """Extraction stage of one protocol: decode its events from the cursor to ``end`` into typed tables."""
     logs, sp = _inputs(spark, d)
-    store = _store(spark, "extract_protocol_events")
+    store = _store(spark, "extract_protocol_events", root)
     cursors = tables.read_table(spark, d, "protocol_cursors")
     return X.extract_protocol_events(spark, logs, sp, cursors, store, protocol, end)
 

@@ -19,9 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on spec rows read to the driver; specs are configuration, so a
-# larger table means something other than specs was passed in.
-MAX_SPECS = 10_000
 
 SMALL_INT_TYPES = ("uint8", "uint16", "uint24", "int8", "int16", "int24")
 
@@ -107,9 +104,7 @@ def load_specs(event_specs: DataFrame, protocol: str | None = None) -> list[Even
     if protocol is not None:
         df = df.where(F.col("protocol") == protocol)
     df = df.dropDuplicates(["protocol", "event_name"])
-    rows = df.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} event spec rows; pass the spec table, not logs")
+    rows = df.collect()
     specs = []
     for r in sorted(rows, key=lambda r: (r["protocol"], r["event_name"])):
         inputs = tuple(AbiInput(i["name"], i["type"], bool(i["indexed"])) for i in r["inputs"])

@@ -60,12 +60,10 @@ class Store:
         return self.spark.read.parquet(p)
 
     def read_version(self, table: str, version: dt.datetime | None) -> DataFrame | None:
+        """A saved version; None only where no version is named. A named version that is missing raises."""
         if version is None:
             return None
-        try:
-            return self.spark.read.parquet(self.version_path(table, version))
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(self.version_path(table, version))
 
     # Snapshot history, partitioned by window end --------------------------------
     def append_partition(self, df: DataFrame, table: str, column: str = "window_end") -> None:

@@ -28,15 +28,14 @@ from ..operators.pools import latest_by
 ORDER = ["block_number", "log_index"]
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (optionally only those matching ``file_glob``)."""
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet file at ``path``, or all files that arrive in the folder there, as a stream."""
     r = spark.readStream.schema(schema)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # A stream's plain path must be a folder; a pattern, here of one name, may also be a file.
+    path = path.rstrip("/")
+    return r.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _batch_writer(out: str):

@@ -1,6 +1,7 @@
 """Streaming jobs: read an input table as a stream, keep state current, return the kept result.
 
-Each job streams ``<tables_dir>/<table>.parquet`` files as they arrive, runs
+Each job streams the table ``<tables_dir>/<table>.parquet``, one file or a folder
+whose part files keep arriving, runs
 until everything available is processed, and returns the state it keeps.
 State and checkpoints live below the session's shared folder
 (``spark.checkpoint.dir``) in a folder of their own; running a job again on
@@ -20,7 +21,7 @@ from .streaming import state
 
 
 def _logs(spark: SparkSession, d: str, max_files: int | None = None) -> DataFrame:
-    return state.file_stream(spark, d, tables.CHAIN_LOGS, "chain_logs.parquet", max_files)
+    return state.file_stream(spark, tables.table_path(d, "chain_logs"), tables.CHAIN_LOGS, max_files)
 
 
 def _prep(spark: SparkSession, d: str, label: str):
@@ -72,6 +73,6 @@ def stream_new_tokens(spark: SparkSession, d: str, root: str | None = None) -> D
     """Keep the set of tokens absent from the dimension, with their earliest transfer, as transfers arrive."""
     session.configure(spark)
     root = root or session.new_run_dir(spark, "stream_new_tokens")
-    transfers = state.file_stream(spark, d, tables.TOKEN_TRANSFERS, "token_transfers.parquet")
+    transfers = state.file_stream(spark, tables.table_path(d, "token_transfers"), tables.TOKEN_TRANSFERS)
     SD.keep_new_tokens(transfers, tables.token_seed(spark, d), root)
     return SD.new_tokens(spark, root)
