@@ -33,12 +33,14 @@ from .tables import open_table, stored
 SIMILARITY = 80
 """In percent."""
 ORDERS = 3
-#: A token counts as common from about so many documents on.
-COMMON_DOCUMENTS = 16
-_COUNTED_PER_TASK = 4
+#: A token counts as common from about so many documents on, or this share of all documents if that is more.
+COMMON_DOCUMENTS = 32
+COMMON_SHARE = 1e-5
+_COMMON_DRAWS = 4
 _SLOT_BITS = 24
 _TOKEN_BYTES = 5
 PIVOT_TURNS = 3
+EARLIER_TOKENS = 8
 
 
 def _pack(tokens: np.ndarray) -> bytes:
@@ -85,18 +87,25 @@ def _bit_set(slots: DataFrame, bits: int) -> np.ndarray:
 
 
 def common_tokens(sets: DataFrame) -> np.ndarray:
-    """Flags, by slot, of tokens that many documents have. They only set the order of tokens, so slots may be shared."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _SLOT_BITS, np.uint32)
+    """Flags, by slot, of tokens that many documents have. They only set the order of tokens, so slots may be shared.
+
+    Each token of each set is drawn with the same chance, whatever task it is
+    in; tokens drawn several times are common.
+    """
+    common_from = max(COMMON_DOCUMENTS, int(COMMON_SHARE * sets.count()))
+    bound = np.uint64(2**64 // common_from * _COMMON_DRAWS)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                counts[_slots(_unpack(packed))] += 1
-        found = np.flatnonzero(counts >= _COUNTED_PER_TASK)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found].astype(np.int64))], ["slot", "n"])
+            drawn = [np.zeros(0, np.uint64)]
+            for node, packed in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_pylist()):
+                tokens = _unpack(packed)
+                drawn.append(tokens[mix(tokens ^ node) < bound])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(drawn).view(np.int64))], ["token"])
 
-    counted = sets.select("tokens").mapInArrow(count, "slot long, n long")
-    common = counted.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_DOCUMENTS)
-    return _bit_set(common, _SLOT_BITS)
+    drawn = sets.where("node is not null").select("node", "tokens").mapInArrow(draw, "token long")
+    common = drawn.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= _COMMON_DRAWS)
+    return _bit_set(common.select(F.shiftright("token", 8 * _TOKEN_BYTES - _SLOT_BITS).alias("slot")), _SLOT_BITS)
 
 
 def _needed(n):
@@ -234,14 +243,24 @@ def _turn_pairs(split: DataFrame, rank: Column) -> DataFrame:
 
 
 def _left_pairs(split: DataFrame) -> DataFrame:
-    """All pairs under a token that lie in different groups: members outside its largest group, each with all others."""
-    sizes = split.groupBy("token", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("token").agg(F.max(F.struct("n", "root")).getField("root").alias("largest"))
-    outside = split.join(largest, "token").where("root <> largest").select("token", "node", "root", "n", "held")
-    others = split.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n", "held"))).withColumnRenamed("other_node", "other")
-    both = F.least("held", "other_held")
-    pairs = outside.join(others, "token").where((F.col("root") != F.col("other_root")) & (both * (100 + SIMILARITY) >= (F.col("n") + F.col("other_n")) * SIMILARITY))
-    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    """All pairs under a token that lie in different groups: members outside its largest group, each with all others.
+
+    A pair shares many tokens. Each row knows the few before it in its set, so
+    that a pair is not listed again where one of those is shared too.
+    """
+    sizes = split.groupBy("token", "root").agg(F.count("*").alias("n_members"))
+    largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
+    earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
+    rows = split.withColumn("earlier", earlier).join(largest, "token")
+    member = F.struct("node", "root", "n", "held", "earlier", (F.col("root") != F.col("largest")).alias("outside"))
+    members = rows.select("token", member.alias("a"))
+    pairs = members.where("a.outside").join(members.withColumnRenamed("a", "b"), "token").where(
+        (F.col("a.root") != F.col("b.root"))
+        & (~F.col("b.outside") | (F.col("a.node") > F.col("b.node")))
+        & (F.least("a.held", "b.held") * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
+        & ~F.arrays_overlap("a.earlier", "b.earlier")
+    )
+    return pairs.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")).distinct()
 
 
 def group_nodes(table: DataFrame) -> DataFrame:
