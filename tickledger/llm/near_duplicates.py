@@ -140,8 +140,11 @@ def _postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return sets.where("node is not null").select("node", "tokens").mapInArrow(post, "token long, node long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough."""
+def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray, measured: bool = False) -> DataFrame:
+    """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough.
+
+    With ``measured`` all pairs are returned, with ``linked`` and their exact ``similarity``.
+    """
     flags = np.packbits(common)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,23 +163,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
             return int((b[np.minimum(at, len(b) - 1)] == a).sum())
 
         for batch in batches:
-            keep = []
+            keep, similarity = [], []
             for node, other, a, b in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 small, large = sorted((len(a), len(b)))
                 linked = 100 * small >= SIMILARITY * large
-                if linked:
+                share = 0.0
+                if linked or measured:
                     (x, x_first), (y, y_first) = prefixes(node, a), prefixes(other, b)
-                    linked = all(shared(p, q) >= _needed(min(len(x), len(y))) for p, q in zip(x_first, y_first))
-                    if linked:
+                    linked = linked and all(shared(p, q) >= _needed(min(len(x), len(y))) for p, q in zip(x_first, y_first))
+                    if linked or measured:
                         both = shared(x, y)
-                        linked = 100 * both >= SIMILARITY * (len(x) + len(y) - both)
+                        either = len(x) + len(y) - both
+                        linked, share = linked and 100 * both >= SIMILARITY * either, both / either
                 keep.append(linked)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                similarity.append(share)
+            linked, ids = pa.array(keep, pa.bool_()), batch.select([0, 1])
+            if measured:
+                yield pa.RecordBatch.from_arrays([*ids.columns, linked, pa.array(similarity, pa.float64())], ["node", "other", "linked", "similarity"])
+            else:
+                yield ids.filter(linked)
 
     own = sets.select("node", "tokens")
     other = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
     rows = pairs.join(own, "node").join(other, "other").select("node", "other", "tokens", "other_tokens")
-    return rows.mapInArrow(verify, "node long, other long")
+    return rows.mapInArrow(verify, "node long, other long" + ", linked boolean, similarity double" * measured)
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -242,23 +252,36 @@ def _turn_pairs(split: DataFrame, rank: Column) -> DataFrame:
     return pairs.select("node", F.col("pivot.node").alias("other")).distinct()
 
 
-def _left_pairs(split: DataFrame) -> DataFrame:
+def _landmarks(compared: DataFrame) -> DataFrame:
+    """For each compared ``node`` the pivot most like it, and their ``similarity``."""
+    pivots = compared.select(F.col("other").alias("node"), "other", F.lit(1.0).alias("similarity")).distinct()
+    rows = compared.select("node", "other", "similarity").unionAll(pivots)
+    return rows.groupBy("node").agg(F.max(F.struct("similarity", "other")).alias("mark"))
+
+
+def _left_pairs(split: DataFrame, landmarks: DataFrame) -> DataFrame:
     """All pairs under a token that lie in different groups: members outside its largest group, each with all others.
 
     A pair shares many tokens. Each row knows the few before it in its set, so
-    that a pair is not listed again where one of those is shared too.
+    that a pair is not listed again where one of those is shared too. One minus
+    the similarity is a metric: sets whose distances to the same landmark differ
+    by more than a link's can't link.
     """
     sizes = split.groupBy("token", "root").agg(F.count("*").alias("n_members"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
     earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
-    rows = split.withColumn("earlier", earlier).join(largest, "token")
-    member = F.struct("node", "root", "n", "held", "earlier", (F.col("root") != F.col("largest")).alias("outside"))
+    rows = split.withColumn("earlier", earlier).join(largest, "token").join(landmarks, "node", "left")
+    member = F.struct("node", "root", "n", "held", "earlier", "mark", (F.col("root") != F.col("largest")).alias("outside"))
     members = rows.select("token", member.alias("a"))
+    too_far = (F.col("a.mark.other") == F.col("b.mark.other")) & (
+        F.abs(F.col("a.mark.similarity") - F.col("b.mark.similarity")) > 1 - SIMILARITY / 100 + 1e-9
+    )
     pairs = members.where("a.outside").join(members.withColumnRenamed("a", "b"), "token").where(
         (F.col("a.root") != F.col("b.root"))
         & (~F.col("b.outside") | (F.col("a.node") > F.col("b.node")))
         & (F.least("a.held", "b.held") * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
         & ~F.arrays_overlap("a.earlier", "b.earlier")
+        & ~F.coalesce(too_far, F.lit(False))
     )
     return pairs.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")).distinct()
 
@@ -290,8 +313,13 @@ def group_nodes(table: DataFrame) -> DataFrame:
         if split.isEmpty():
             return groups
         rank = F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        groups = _regroup(groups, stored(_linked(_turn_pairs(split, rank), sets, common), "links"))
-    return _regroup(groups, stored(_linked(_left_pairs(_split_tokens(shared, groups)), sets, common), "links"))
+        links = stored(_linked(_turn_pairs(split, rank), sets, common, measured=turn == 0), "links")
+        if turn == 0:
+            landmarks = stored(_landmarks(links), "landmarks")
+            links = links.where("linked").select("node", "other")
+        groups = _regroup(groups, links)
+    left = _left_pairs(_split_tokens(shared, groups), landmarks)
+    return _regroup(groups, stored(_linked(left, sets, common), "links"))
 
 
 def _only(table: DataFrame, groups: DataFrame) -> DataFrame:
