@@ -47,11 +47,6 @@ def data_is_hex(data: Column) -> Column:
     return data.isNotNull() & data.rlike("^0x[0-9a-f]*$")
 
 
-def data_word_count(data: Column) -> Column:
-    """Number of whole words in ``data``; -1 when it is not whole hex words."""
-    return F.when(data.rlike(DATA_RE), (F.length(data) - 2) / 64).otherwise(-1).cast("int")
-
-
 def _w(w: str) -> Column:
     return F.expr(w)
 

@@ -20,9 +20,11 @@ from . import session
 from .functions.time import between, ts
 from .operators import decode as D
 from .operators import events as E
+from .operators import fees
 from .operators import liquidity as LQ
 from .operators import logs as LG
 from .operators import nfts as N
+from .operators import portfolio
 from .operators import pools as P
 from .operators import positions as PS
 from .operators import quality as Q
@@ -201,6 +203,12 @@ def pool_daily_swap_volume(spark, d):
     return P.pool_daily_swap_volume(E.swap_events(logs, sp))
 
 
+def pool_fee_estimate(spark, d):
+    """Fee income of each pool per UTC day, from what traders paid in and the pool's fee tier."""
+    logs, sp = _inputs(spark, d)
+    return fees.pool_fee_estimate(E.swap_events(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d)))
+
+
 def swap_price_tick_check(spark, d):
     """Per pool, swaps whose reported tick disagrees with their reported price."""
     logs, sp = _inputs(spark, d)
@@ -360,6 +368,14 @@ def wallet_token_holdings(spark, d):
     return PS.wallet_token_holdings(core, SN.nft_positions(logs, sp, seed, info=info), E.manager_address(sp))
 
 
+def wallet_portfolio_value(spark, d):
+    """Value of each wallet's positions in the token that most pools share, with prices found through chains of pools."""
+    logs, sp = _inputs(spark, d)
+    store = _store(spark, "wallet_portfolio_value")
+    links = store.replace(portfolio.priced_pools(SN.pool_table(logs, sp, tables.token_seed(spark, d)), E.swap_events(logs, sp)), "links")
+    return portfolio.wallet_portfolio_value(wallet_token_holdings(spark, d), portfolio.token_prices(links, store))
+
+
 def pool_locked_amounts(spark, d):
     """Principal held in each pool's positions, per token."""
     logs, sp = _inputs(spark, d)

@@ -139,19 +139,19 @@ def typed_value(inp: AbiInput, w: str) -> Column:
 
 
 def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, dedupe: bool = True,
-                 as_strings: bool = False) -> DataFrame:
+                 as_strings: bool = False, also: tuple[Column, ...] = ()) -> DataFrame:
     """Typed table of one event: log key, time, lower-cased emitter and one column per input.
 
     Exact repeats of a log count once (unless ``dedupe`` is off, for callers
     whose aggregation is already insensitive to repeats). Logs that cannot be
     decoded are dropped unless ``keep_invalid``, in which case a ``reason``
     column says why. With ``as_strings`` every input is text, as in the
-    long form.
+    long form. ``also`` adds columns computed from the log's lower-cased topics and data.
     """
     value = (lambda inp, w: text_by_type(w, F.lit(inp.type))) if as_strings else typed_value
     fields = [value(inp, _word(t, s)).alias(snake_case(inp.name)) for _, inp, t, s in spec.slots()]
     df = normalize_logs(prefilter(logs, [spec.topic])).where(matches(spec)).select(
-        "block_number", "log_index", "block_timestamp", "address", reject_reason(spec).alias("reason"), *fields
+        "block_number", "log_index", "block_timestamp", "address", reject_reason(spec).alias("reason"), *fields, *also
     )
     if not keep_invalid:
         df = df.where(F.col("reason").isNull()).drop("reason")

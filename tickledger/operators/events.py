@@ -70,14 +70,15 @@ def decrease_liquidity_events(logs: DataFrame, specs: list[EventSpec]) -> DataFr
 
 
 def nft_transfer_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    """Position-NFT transfers; a zero sender marks a mint, a zero recipient a burn."""
-    d = decode_event(logs, find_spec(specs, NFT, "Transfer"))
+    """Position-NFT transfers; a sender word of zeros marks a mint, a zero recipient a burn."""
+    is_mint = abi.is_zero(abi.topic_word_sql("topics", 1)).alias("is_mint")
+    d = decode_event(logs, find_spec(specs, NFT, "Transfer"), also=(is_mint,))
     return d.select(
         *KEY,
         _token_id(),
         F.col("from").alias("from_address"),
         F.col("to").alias("owner"),
-        (F.col("from") == F.lit(abi.ZERO_ADDRESS)).alias("is_mint"),
+        "is_mint",
     )
 
 

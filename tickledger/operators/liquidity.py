@@ -23,12 +23,6 @@ def _signed(df: DataFrame, keys: list[str], sign: int, amount: str) -> DataFrame
     return df.select(*keys, v.cast(DEC).alias("liquidity"))
 
 
-def core_liquidity_change(mints: DataFrame, burns: DataFrame) -> DataFrame:
-    """Mint amounts minus Burn amounts per (owner, pool, tick_lower, tick_upper)."""
-    u = _signed(mints, CORE_KEY, 1, "amount").unionByName(_signed(burns, CORE_KEY, -1, "amount"))
-    return u.groupBy(*CORE_KEY).agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
-
-
 def change_from_moves(moves: DataFrame, keys: list[str]) -> DataFrame:
     """Net change per key from signed moves, counting each log once.
 
@@ -45,11 +39,6 @@ def nft_token_change(increases: DataFrame, decreases: DataFrame) -> DataFrame:
     return u.groupBy("token_id").agg(F.sum("liquidity").cast(DEC).alias("liquidity"))
 
 
-def nft_liquidity_change(increases: DataFrame, decreases: DataFrame, nfts: DataFrame) -> DataFrame:
-    """Net change per NFT with its pool, range and owner; NFTs missing from ``nfts`` drop out."""
-    return with_nft(nft_token_change(increases, decreases), nfts)
-
-
 def with_nft(token_liquidity: DataFrame, nfts: DataFrame) -> DataFrame:
     return token_liquidity.join(nfts, "token_id", "inner").select(
         "token_id", "liquidity", "pool", "owner", "tick_lower", "tick_upper"

@@ -140,8 +140,3 @@ def event_output_schema(event_specs: DataFrame) -> DataFrame:
         snake_case_col(F.col("input.name")).alias("column_name"),
         spark_type_col(F.col("input.type")).alias("spark_type"),
     )
-
-
-def protocol_start(event_specs: DataFrame) -> DataFrame:
-    """Earliest spec start_date per protocol: where a never-run protocol begins."""
-    return event_specs.groupBy("protocol").agg(F.min("start_date").alias("start_date"))

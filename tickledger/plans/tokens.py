@@ -1,9 +1,7 @@
 """Token dimension runs: the seed load and the incremental sync from transfers.
 
-The token table and the token cursors live in a :class:`Store`. Cursor rows
-are appended, one folder per move, and read as the largest timestamp per
-chain, so there is one logical cursor row per chain and a move never rewrites
-the folder being read. A sync reads transfers strictly after the chain's
+The token table and the token cursors live in a :class:`Store`. Each
+chain has one cursor row, in a folder of its own that a move replaces. A sync reads transfers strictly after the chain's
 cursor, appends the tokens the table lacks (resolved from call results), and
 only then moves the cursor, to the latest transfer time it read rather than
 wall-clock time, so transfers stored late are not skipped. A repeated sync
@@ -12,35 +10,30 @@ finds those tokens known and appends nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import ts
 from ..operators import tokens as T
-from ..sources.store import Store, stamp
-from .windows import as_datetime
+from ..sources.store import Store
 
 AS_OF = "2023-12-26 23:59:59"
 
 
 def token_cursors(store: Store) -> DataFrame:
-    """One row per chain: its furthest cursor."""
-    return store.read("token_cursors").groupBy("chain").agg(F.max("last_block_timestamp").alias("last_block_timestamp"))
+    """One row per chain."""
+    return store.read("token_cursors").select(F.col("chain").cast("bigint").alias("chain"), "last_block_timestamp")
 
 
-def _append_cursor(store: Store, rows: DataFrame, label: str) -> None:
-    rows.select("chain", "last_block_timestamp").write.mode("overwrite").parquet(store.path("token_cursors", f"at={label}"))
+def _cursor_row(spark: SparkSession, chain: int, at) -> DataFrame:
+    return spark.range(1).select(F.lit(chain).cast("bigint").alias("chain"), ts(at).alias("last_block_timestamp"))
 
 
 def load_seed(spark: SparkSession, store: Store, seed: DataFrame, chain: int = 1, as_of=AS_OF) -> DataFrame:
     """Replace the token table with the normalised seed and reset the cursors to one row at ``as_of``."""
     table = store.replace(T.token_seed_load(seed), "tokens")
-    row = spark.range(1).select(F.lit(chain).cast("bigint").alias("chain"), ts(as_of).alias("last_block_timestamp"))
-    # Overwriting the whole cursor folder leaves this one row for the chain.
-    row.withColumn("at", F.lit(stamp(as_datetime(as_of)))).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("at").parquet(
-        store.path("token_cursors")
-    )
+    row = _cursor_row(spark, chain, as_of)
+    row.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chain").parquet(store.path("token_cursors"))
     return table
 
 
@@ -48,7 +41,7 @@ def init_from(store: Store, tokens: DataFrame, cursors: DataFrame) -> None:
     """Start a store from an existing token table and cursor table."""
     store.replace(T.token_seed_load(tokens), "tokens")
     one = cursors.groupBy("chain").agg(F.max("last_block_timestamp").alias("last_block_timestamp"))
-    _append_cursor(store, one, "initial")
+    store.append_partition(one, "token_cursors", "chain")
 
 
 def sync_tokens(spark: SparkSession, store: Store, transfers: DataFrame, responses: DataFrame, chain: int = 1) -> DataFrame:
@@ -62,17 +55,7 @@ def sync_tokens(spark: SparkSession, store: Store, transfers: DataFrame, respons
     added.write.mode("overwrite").parquet(batch)
     added = spark.read.parquet(batch)
     added.write.mode("append").parquet(store.path("tokens"))
-    latest = read.agg(F.max("block_timestamp").alias("m"))
-    moved = latest.where(F.col("m").isNotNull()).select(F.lit(chain).cast("bigint").alias("chain"), F.col("m").alias("last_block_timestamp"))
-    label = moved.select(F.date_format("last_block_timestamp", "yyyyMMdd'T'HHmmss").alias("s")).collect()
-    if label:
-        _append_cursor(store, moved, label[0]["s"])
+    latest = read.agg(F.max("block_timestamp").cast("string").alias("latest")).first()["latest"]
+    if latest is not None:
+        store.append_partition(_cursor_row(spark, chain, latest), "token_cursors", "chain")
     return added
-
-
-def has_tokens(store: Store) -> bool:
-    try:
-        store.read("tokens")
-        return True
-    except AnalysisException:
-        return False

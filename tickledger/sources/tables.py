@@ -119,7 +119,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "chain_logs")
+    """The event logs, with ``topic0`` and ``block_date`` where they are stored: filters on them skip row groups and folders."""
+    path = table_path(tables_dir, "chain_logs")
+    layout = [f for f in spark.read.parquet(path).schema if f.name in ("topic0", "block_date")]
+    return spark.read.schema(T.StructType(CHAIN_LOGS.fields + layout)).parquet(path)
 
 
 def specs(spark: SparkSession, tables_dir: str) -> DataFrame:

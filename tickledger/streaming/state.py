@@ -65,12 +65,6 @@ def latest_state(events: DataFrame, keys: list[str], cols: list[str]) -> DataFra
     return events.groupBy(*keys).agg(s).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in ORDER + cols])
 
 
-def sum_state(moves: DataFrame, keys: list[str], value: str = "liquidity", dtype: str = "decimal(38,0)") -> DataFrame:
-    """Streaming sum per key, each log counted once however often it arrives."""
-    once = moves.dropDuplicates(ORDER)
-    return once.groupBy(*keys).agg(F.sum(value).cast(dtype).alias(value))
-
-
 def min_state(rows: DataFrame, keys: list[str], col: str, alias: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(col).alias(alias))
 
@@ -85,7 +79,3 @@ def read_state(spark: SparkSession, root: str, name: str, keys: list[str], cols:
             raise
         return spark.createDataFrame([], schema)
     return latest_by(df, keys, cols, order=["batch_id"]).select(*keys, *cols)
-
-
-def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, name, "data")).drop("batch_id")
