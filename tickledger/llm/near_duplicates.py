@@ -140,6 +140,19 @@ def _postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return sets.where("node is not null").select("node", "tokens").mapInArrow(post, "token long, node long")
 
 
+def _ends(sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """``node`` and ``last``, the last of its first tokens, as a number that grows along the order."""
+    flags = np.packbits(common)
+
+    def end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(flags).astype(bool)
+        for batch in batches:
+            last = np.array([_prefix(_unpack(t), common, 0).max() for t in batch.column(1).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((last ^ np.uint64(1 << 63)).view(np.int64))], ["node", "last"])
+
+    return sets.select("node", "tokens").mapInArrow(end, "node long, last long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray, measured: bool = False) -> DataFrame:
     """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough.
 
@@ -233,14 +246,15 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _split_tokens(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Postings with their groups, of those tokens whose documents are in several groups.
 
-    A set with ``n`` tokens, ``held`` of them in any other set, can only link to
-    sets of at most held / 0.8 + held - n tokens. Where a token has none so
-    small, the set is left out.
+    Two sets that share ``held`` tokens, one of them with ``n`` in all, only link
+    if the other has at most held / 0.8 + held - n. The number held is known from
+    one set of a pair, and it may be either. A set is left out where a token has
+    none small enough for it, and none that it is small enough for.
     """
     placed = shared.join(groups, "node")
-    smallest = placed.groupBy("token").agg(F.min("n").alias("smallest"))
     largest_partner = F.col("held") * (100 + SIMILARITY) / SIMILARITY - F.col("n")
-    hopeful = placed.join(smallest, "token").where(F.col("smallest") <= largest_partner).drop("smallest")
+    bounds = placed.groupBy("token").agg(F.min("n").alias("smallest"), F.max(largest_partner).alias("largest"))
+    hopeful = placed.join(bounds, "token").where((F.col("smallest") <= largest_partner) | (F.col("n") <= F.col("largest"))).drop("smallest", "largest")
     split = hopeful.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
     return stored(hopeful.join(split, "token"), "split-tokens")
 
@@ -263,7 +277,9 @@ def _left_pairs(split: DataFrame, landmarks: DataFrame) -> DataFrame:
     """All pairs under a token that lie in different groups: members outside its largest group, each with all others.
 
     A pair shares many tokens. Each row knows the few before it in its set, so
-    that a pair is not listed again where one of those is shared too. One minus
+    that a pair is not listed again where one of those is shared too. Of a pair,
+    the set whose first tokens end earlier has no shared one among them that the
+    other's first tokens lack, so its ``held`` bounds what both share. One minus
     the similarity is a metric: sets whose distances to the same landmark differ
     by more than a link's can't link.
     """
@@ -271,15 +287,16 @@ def _left_pairs(split: DataFrame, landmarks: DataFrame) -> DataFrame:
     largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
     earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
     rows = split.withColumn("earlier", earlier).join(largest, "token").join(landmarks, "node", "left")
-    member = F.struct("node", "root", "n", "held", "earlier", "mark", (F.col("root") != F.col("largest")).alias("outside"))
+    member = F.struct("node", "root", "n", "held", "last", "earlier", "mark", (F.col("root") != F.col("largest")).alias("outside"))
     members = rows.select("token", member.alias("a"))
     too_far = (F.col("a.mark.other") == F.col("b.mark.other")) & (
         F.abs(F.col("a.mark.similarity") - F.col("b.mark.similarity")) > 1 - SIMILARITY / 100 + 1e-9
     )
+    held = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.held")).otherwise(F.col("b.held"))
     pairs = members.where("a.outside").join(members.withColumnRenamed("a", "b"), "token").where(
         (F.col("a.root") != F.col("b.root"))
         & (~F.col("b.outside") | (F.col("a.node") > F.col("b.node")))
-        & (F.least("a.held", "b.held") * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
+        & (held * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
         & ~F.arrays_overlap("a.earlier", "b.earlier")
         & ~F.coalesce(too_far, F.lit(False))
     )
@@ -301,13 +318,13 @@ def group_nodes(table: DataFrame) -> DataFrame:
     scores = stored(
         shared.groupBy("node").agg(F.count("*").alias("n_shared")).join(sizes, "node")
         .where(F.col("n_shared") >= F.floor(F.col("n_shingles") * SIMILARITY / 1000) + 1)
-        # Tokens after the first ones may all be in other sets.
+        # Tokens after the first ones may all be in the other set.
         .select("node", F.col("n_shingles").alias("n"), (F.ceil(F.col("n_shingles") * SIMILARITY / 100) - F.floor(F.col("n_shingles") / 10) - 1 + F.col("n_shared")).alias("held")),
         "scores",
     )
     groups = stored(scores.select("node", F.col("node").alias("root")), "groups")
     sets = stored(_only(table, groups), "candidate-sets")
-    shared = shared.join(scores, "node")
+    shared = shared.join(stored(scores.join(_ends(sets, common), "node"), "ends"), "node")
     for turn in range(PIVOT_TURNS):
         split = _split_tokens(shared, groups)
         if split.isEmpty():
