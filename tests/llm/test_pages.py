@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickledger.llm import main_text, url_rules, web_archives
+from tickledger.llm import main_text, page_tree, url_rules, web_archives
 from tickledger.llm.files import NewFile, StoredFile
 
 SCHEMA = "page_id long, url string, html string, host string, text string"
@@ -87,3 +87,16 @@ def test_main_text_of_odd_pages(spark):
     assert found[1].text == "Fish & chips\nBold start.\nSecond é." and found[1].n_chars == len(found[1].text)
     assert found[None].text == "Fish & chips\nBold start.\nSecond" and found[2].text == found[3].text == ""
     assert main_text.extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["svg", "object", "noscript", "template"])
+def test_hidden_elements_without_an_end_tag_hide_nothing_else(tag):
+    texts = lambda html: [n.text for n in page_tree.parse(html) if n.text]
+    assert texts(f"<{tag} class='x'><p>One.</p><{tag}>no text</{tag}><p>Two.</p>") == ["One.", "Two."]
+    assert texts(f"<p>One.</p><{tag}><{tag}>no</{tag}> text</{tag}><p>Two.</p>") == ["One.", "Two."]
+    assert texts("<p>One.</p><script>var no = '<p>text</p>'") == ["One."]
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>a=2</annotation></semantics></math>"
+    assert [n.text for n in page_tree.parse(f"<p>Let {formula} here.</p>") if n.text] == ["Let a=2 here."]

@@ -3,7 +3,8 @@
 Tags that only mark up words within a line do not make blocks. Pages need not
 be well formed: missing end tags are implied as browsers do for paragraphs, list
 items and table cells, stray ones are passed over, and a page may break off
-anywhere.
+anywhere. Of a hidden element without an end tag only the tag is skipped, unless
+browsers too read all that follows as its content.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup "
+    "msup mtable mtd mtext mtr munder munderover semantics".split()
 )
-#: Elements whose content is no page text.
-HIDDEN = frozenset("iframe math noscript object script style svg template textarea title".split())
+#: Elements whose content is plain characters up to their end tag, or the end of the page.
+_RAW = frozenset("iframe script style textarea title".split())
+#: Elements whose content is no page text. Of formulas, what is not shown: annotations repeat them in another notation.
+HIDDEN = _RAW | frozenset("annotation annotation-xml mphantom noscript object svg template".split())
 _EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 #: An element that begins ends an open one of these, up to the element that must surround it.
 _ENDS = {
@@ -45,11 +51,24 @@ class Node:
     attributes: str = field(default="", repr=False)
 
 
+def _element_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element ``tag`` that has an end tag of its own ends, by where its content starts."""
+    ends, begun = {}, []
+    for m in re.finditer(rf"""<(/?){re.escape(tag)}(?![^\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>""", html, re.I):
+        if not m[1]:
+            if not m[0].endswith("/>"):
+                begun.append(m.end())
+        elif begun:
+            ends[begun.pop()] = m.end()
+    return ends
+
+
 def parse(html: str) -> list[Node]:
     """The page's nodes, each after its parent; the first is the page itself."""
     nodes, stack = [Node(-1, "page")], [0]
     run: list[str] = []
     linked = in_link = at = 0
+    ends: dict[str, dict[int, int]] = {}
 
     def end_run() -> None:
         nonlocal run, linked
@@ -83,9 +102,15 @@ def parse(html: str) -> list[Node]:
                 run.append(" ")
             continue
         if tag in HIDDEN:
-            if not m["end"] and not m["rest"].endswith("/"):
+            if m["end"] or m["rest"].endswith("/"):
+                continue
+            if tag in _RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
                 at = end.end() if end else len(html)
+            else:
+                if tag not in ends:
+                    ends[tag] = _element_ends(html, tag)
+                at = ends[tag].get(at, at)
             continue
         end_run()
         in_link = 0
