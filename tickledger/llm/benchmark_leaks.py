@@ -1,10 +1,11 @@
 """Finds documents that contain passages of benchmark texts, exact or with small edits.
 
-Benchmark texts are cut into overlapping passages. By the q-gram lemma, a text
-region within k edits of a passage of m bytes shares at least m + 1 - (k + 1) q of
-its q-grams with it, all on k + 1 neighbouring diagonals (text place less passage
-place). Shared q-grams are counted in overlapping bands of diagonals; only bands
-that reach the bound are aligned, and only within the band.
+Any PASSAGE bytes of a benchmark text are a passage, wherever they begin, and so is
+a whole text that is shorter. By the q-gram lemma, a text region within k edits of a
+passage of m bytes shares at least m + 1 - (k + 1) q of its q-grams with it, all on
+k + 1 neighbouring diagonals (place in the text less place in the benchmark text).
+Shared q-grams are looked up in overlapping bands of diagonals; only passages that
+reach the bound in a band are aligned, and only within the band.
 
 Letter case and kinds of white space don't count. Lengths and edits are in
 bytes of UTF-8.
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .tables import open_table
 
 GRAM = 8
-PASSAGE = 160
+#: About 13 words.
+PASSAGE = 80
 #: Edits allowed in a passage, as a share of its bytes.
 EDITS = 0.1
 #: Benchmark bytes searched for in one pass over the documents; larger benchmarks take several.
@@ -31,6 +33,8 @@ BLOCK_BYTES = 8 << 20
 _SEGMENT = 2 << 20
 _FILTER_BITS = 22
 _ROUGH_PLACES, _ROUGH_STEP = 1 << 21, 514_229
+_ALIGNED = 1 << 14
+_STRIDE = 16
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -58,26 +62,24 @@ class Leak:
 
 
 class Passages:
-    """The passages of a block of benchmark texts, indexed by q-gram."""
+    """The passages of a block of benchmark texts, which are indexed by q-gram."""
 
     def __init__(self, texts: list[str], edits: float = EDITS):
-        self.items, self.passages = [], []
-        for item, folded in enumerate(map(_fold, texts)):
-            last = max(0, len(folded) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                if len(folded) >= GRAM:
-                    self.items.append(item)
-                    self.passages.append(folded[start : start + PASSAGE])
-        self.lengths = np.array([len(p) for p in self.passages], np.int64)
+        folded = [_fold(t) for t in texts]
+        sizes = np.array([len(f) for f in folded], np.int64)
+        self.data, self.starts, self.sizes = np.concatenate([*folded, np.zeros(0, np.uint8)]), np.cumsum(sizes) - sizes, sizes
+        self.lengths = np.minimum(sizes, PASSAGE)
         # Short passages allow fewer edits, so that at least one q-gram must be shared.
         self.edits = np.minimum((self.lengths * edits).astype(np.int64), np.maximum(0, (self.lengths - GRAM) // GRAM))
         self.shared = self.lengths + 1 - (self.edits + 1) * GRAM
-        grams = [_grams(p) for p in self.passages]
-        flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+        #: Keeps diagonals, and the bands before them, from being negative.
+        self.shift = int(sizes.max(initial=0)) + PASSAGE
+        grams = [_grams(f) if len(f) >= GRAM else np.zeros(0, np.uint64) for f in folded]
+        flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
         self.grams, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self._filter_slot(self.grams)] = True
 
@@ -85,9 +87,9 @@ class Passages:
     def _filter_slot(grams: np.ndarray) -> np.ndarray:
         return (grams * _SPREAD >> np.uint64(64 - _FILTER_BITS)).astype(np.int32)
 
-    def _bands(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages and first diagonals of the bands that share enough q-grams."""
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def _candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages that share enough q-grams in a band: their benchmark text, their start in it, and the band's first diagonal."""
+        none = (np.zeros(0, np.int64),) * 3
         if len(data) < GRAM or not len(self.grams):
             return none
         grams = _grams(data)
@@ -99,24 +101,36 @@ class Passages:
         if not n.sum():
             return none
         entry = np.repeat(self.first[found] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        passage = self.passage[entry]
-        diagonal = np.repeat(at, n) - self.place[entry] + PASSAGE  # never negative
-        width = self.edits[passage] + 1
+        item, place = self.item[entry], self.place[entry]
+        diagonal = np.repeat(at, n) - place + self.shift
+        cell = diagonal // (self.edits[item] + 1)
         # Counted first in a table where cells may share a place: it never counts too few, and settles nearly all.
-        rough = (passage * _ROUGH_STEP + diagonal // width) & (_ROUGH_PLACES - 1)
+        rough = (item * _ROUGH_STEP + cell) & (_ROUGH_PLACES - 1)
         counts = np.bincount(rough, minlength=_ROUGH_PLACES)
         beside = np.maximum(np.roll(counts, 1), np.roll(counts, -1))
-        likely = np.flatnonzero((counts + beside)[rough] >= self.shared[passage])
-        passage, diagonal, width = passage[likely], diagonal[likely], width[likely]
-        cells, shared = np.unique(passage << 32 | diagonal // width, return_counts=True)
+        likely = np.flatnonzero((counts + beside)[rough] >= self.shared[item])
         # A band is two neighbouring cells, so any k + 1 diagonals lie within one.
-        bands = np.union1d(cells, cells - 1)
-        both = np.zeros(len(bands), np.int64)
-        both[np.searchsorted(bands, cells)] += shared
-        both[np.searchsorted(bands, cells - 1)] += shared
-        bands = bands[both >= self.shared[(bands + 1) >> 32]]
-        passage = (bands + 1) >> 32
-        return passage, (bands - (passage << 32)) * (self.edits[passage] + 1) - PASSAGE
+        cells, place = item[likely] << 32 | cell[likely], np.tile(place[likely], 2)
+        band = np.concatenate([cells, cells - 1])
+        order = np.lexsort((place, band))
+        band, place = band[order], place[order]
+        item = band >> 32
+        # From each q-gram on, the passages that hold it and as many after it as must be shared.
+        end = np.arange(len(band)) + self.shared[item] - 1
+        inside = np.flatnonzero(end < len(band))
+        reach = self.lengths[item] - GRAM
+        full = inside[(band[end[inside]] == band[inside]) & (place[end[inside]] - place[inside] <= reach[inside])]
+        if not len(full):
+            return none
+        band, item = band[full], item[full]
+        low = np.maximum(0, place[end[full]] - reach[full])
+        high = np.minimum(place[full], self.sizes[item] - self.lengths[item])
+        again = np.flatnonzero(band[1:] == band[:-1]) + 1
+        low[again] = np.maximum(low[again], high[again - 1] + 1)
+        n = np.maximum(0, high - low + 1)
+        start = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        first = (band & 0xFFFFFFFF) * (self.edits[item] + 1) - self.shift
+        return np.repeat(item, n), start, np.repeat(first, n)
 
     def search(self, texts: list[str]) -> list[Leak]:
         """The best match of each benchmark text in each text, if within the edits allowed."""
@@ -138,29 +152,44 @@ class Passages:
         gap = np.zeros(2 * PASSAGE, np.uint8)
         data = np.concatenate([gap, *(part for f in folded for part in (f, gap))])
         starts = np.cumsum([len(gap)] + [len(f) + len(gap) for f in folded])[:-1]
-        passages, diagonals = self._bands(data)
-        for length in np.unique(self.lengths[passages]):
-            these = np.flatnonzero(self.lengths[passages] == length)
-            edits, ends = self._align(data, passages[these], diagonals[these], int(length))
-            for k in np.flatnonzero(edits <= self.edits[passages[these]]):
-                text = int(np.searchsorted(starts, ends[k], "right")) - 1
-                start = max(0, int(ends[k] - length - starts[text]))
-                yield Leak(first + text, self.items[passages[these[k]]], int(edits[k]), start)
-
-    def _align(self, data: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        items, places, diagonals = self._candidates(data)
+        for length in np.unique(self.lengths[items]):
+            same = np.flatnonzero(self.lengths[items] == length)
+            for these in np.split(same, range(_ALIGNED, len(same), _ALIGNED)):
+                these = these[self._near(data, items[these], places[these], diagonals[these], int(length))]
+                if not len(these):
+                    continue
+                edits, ends = self._align(data, items[these], places[these], diagonals[these], int(length))
+                for k in np.flatnonzero(edits <= self.edits[items[these]]):
+                    text = int(np.searchsorted(starts, ends[k], "right")) - 1
+                    start = max(0, int(ends[k] - length - starts[text]))
+                    yield Leak(first + text, int(items[these[k]]), int(edits[k]), start)
+
+    def _near(self, data: np.ndarray, items: np.ndarray, places: np.ndarray, diagonals: np.ndarray, length: int) -> np.ndarray:
+        """Flags of passages that may be within their edits, from aligning one in _STRIDE.
+
+        A passage that begins d bytes from another needs at most d edits more.
+        """
+        rounded = np.minimum((places + _STRIDE // 2) // _STRIDE * _STRIDE, self.sizes[items] - length)
+        new = np.ones(len(items), bool)
+        new[1:] = (np.diff(rounded) != 0) | (np.diff(items) != 0) | (np.diff(diagonals) != 0)
+        edits, _ = self._align(data, items[new], rounded[new], diagonals[new], length)
+        return (edits <= self.edits[items[new]] + _STRIDE // 2)[np.cumsum(new) - 1]
+
+    def _align(self, data: np.ndarray, items: np.ndarray, places: np.ndarray, diagonals: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits between each passage and any region on its band, and where the region ends."""
-        width = 2 * (int(self.edits[passages[0]]) + 1)
+        width = 2 * (int(self.edits[items[0]]) + 1)
         across = np.arange(width)
-        wanted = np.stack([self.passages[p] for p in passages])
-        cost = np.zeros((len(passages), width), np.int32)
+        wanted, begin = self.starts[items] + places, (diagonals + places)[:, None] + across
+        cost = np.zeros((len(items), width), np.int32)
         for i in range(length):
-            text = data[np.clip(diagonals[:, None] + i + across, 0, len(data) - 1)]
-            step = cost + (text != wanted[:, i : i + 1])
+            text = data[np.clip(begin + i, 0, len(data) - 1)]
+            step = cost + (text != self.data[wanted + i][:, None])
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             # A skipped byte of the text costs 1 for each diagonal it moves on.
             cost = (np.minimum.accumulate(step - across, axis=1) + across).astype(np.int32)
         end = cost.argmin(axis=1)
-        return cost[np.arange(len(cost)), end], diagonals + end + length
+        return cost[np.arange(len(cost)), end], diagonals + places + end + length
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
