@@ -6,7 +6,8 @@ that no pattern names: it tags tokens as the beginning of a secret, its inside o
 outside, from the token's shape, the words around it and what kind of file the
 text is, and the best tag sequence is found by the Viterbi algorithm.
 
-Only a token of 8 or more characters with a digit can be part of a secret there.
+There, a token can be part of a secret if a credential word stands before it, or if it
+has 8 or more characters and a digit, mixed case or an unusually long run of letters.
 All others are outside by rule, so a text falls into short chains between them
 that are tagged one by one, with the same result as tagging the whole text.
 """
@@ -32,7 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _IN_TOKEN = "A-Za-z0-9+/=_.~-"
-_TOKEN = re.compile(rf"(?<![{_IN_TOKEN}])(?=[^0-9\W]*[{_IN_TOKEN}]*[0-9])[{_IN_TOKEN}]{{8,}}")
+_TOKEN = re.compile(rf"(?<![{_IN_TOKEN}])(?=[{_IN_TOKEN}]{{8}})(?=[{_IN_TOKEN}]*(?:[0-9]|[a-z][A-Z]|[A-Za-z]{{16}}))[{_IN_TOKEN}]+")
 _WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]*$")
 _KNOWN_START = re.compile(r"AKIA|ASIA|AIza|eyJ|gh[oprsu]_|glpat-|sk[-_]|xox[abp]-")
 _PLAIN_FORMS = {
@@ -43,6 +44,14 @@ _PLAIN_FORMS = {
     "word_number": re.compile(r"[A-Za-z]+[0-9]{1,4}[-_./=~+]*"),
 }
 _NAMES = ("auth", "authorization", "bearer", "credential", "credentials", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
+_NAMED = re.compile(rf"""(?ai)(?<![a-z])(?:{'|'.join(_NAMES)})["']?(?:\x20*[:=]\x20*|\x20is\x20|\x20)(?=["']?([{_IN_TOKEN}]{{6,}}))""")
+#: Pairs of letters that words are mostly made of, and random letters are not.
+_PAIRS = frozenset(
+    "th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur io ro li ri ic co me ne ll "
+    "be ma us om ce ch el ho la ta ec ac il so no ca un pe tr em ss ot sh wa ee di op ge ai ns wi fo ul ut rs ly ow ay ke lo po pr mo ni am na ck ie "
+    "id ad ir mi wo gh ev ag bl ct ab ty im su pa ig ep ov ex qu vi "
+    "sc tz au ue eu zu ht ei ru um uf rz ux ie nz rb hr hn rt gs ks ja lt".split()
+)
 
 _OUT, _BEGIN, _IN = range(3)
 _NEVER = -1e9
@@ -59,11 +68,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def _chains(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of possible tokens with only white space between them."""
     chain: list[tuple[int, int]] = []
-    for m in _TOKEN.finditer(text):
-        if chain and not text[chain[-1][1] : m.start()].isspace():
+    end = 0
+    for span in sorted([m.span() for m in _TOKEN.finditer(text)] + [m.span(1) for m in _NAMED.finditer(text)]):
+        if span[0] < end:
+            continue
+        if chain and not text[end : span[0]].isspace():
             yield chain
             chain = []
-        chain.append(m.span())
+        chain.append(span)
+        end = span[1]
     if chain:
         yield chain
 
@@ -81,12 +94,18 @@ def _features(text: str, start: int, end: int, file: list[str]) -> list[str]:
     before, after = text[max(0, start - 24) : start], text[end : end + 1]
     word = _WORD_BEFORE.search(before)
     named = word is not None and word[1].lower() in _NAMES
+    pairs = [p.lower() for p in re.findall("(?=([A-Za-z][a-z]|[A-Z]{2}))", token)]
+    wordlike = f"{4 * sum(p in _PAIRS for p in pairs) // max(1, len(pairs))}:{any(c.isdigit() for c in token)}"
     out = [
         "any",
         f"length:{min(len(token), 64).bit_length()}:{len(token) >= 20}",
         f"case:{case}",
         f"switches:{min(switches, 12) // 3}",
         f"named:{named}",
+        f"wordlike:{wordlike}",
+        f"wordlike:{wordlike}:{named}",
+        f"part:{min(len(letters) // (switches + 1), 8)}:{wordlike}",
+        f"name:{token.lower() in _NAMES}",
         f"before:{re.sub('[A-Za-z0-9]', 'w', before[-1:]).strip() or 'space'}",
         f"after:{re.sub('[A-Za-z0-9]', 'w', after).strip() or 'space'}",
         f"assigned:{re.search(r'[:=] *.?$', before) is not None}:{named}",
@@ -187,15 +206,23 @@ def labelled_texts(n: int = 2500, seed: int = 7) -> list[tuple[str, list[tuple[i
     r = random.Random(seed)
     pick = lambda letters, a, b=None: "".join(r.choices(letters, k=r.randint(a, b or a)))
     mixed, low, up = string.ascii_letters + string.digits, string.ascii_lowercase, string.ascii_uppercase
-    word = lambda: pick(low, 2, 11)
+    words = (
+        "the of and to in is that for it with as on be at by this have from or one had not but what all were when we there can an your which their said if "
+        "will each about how up out them then she many some these would other into has more two like him see time could make than first been its now people "
+        "water called number required expired invalid missing changed features garden system header between important different following available "
+        "information development management responsibilities internationalization user name value string request response service client factory handler "
+        "schutz versicherung gesellschaft geschwindigkeit zwischen wirtschaft zeitschrift auszeichnung verschiedene zurzeit heit schau bezug "
+        "heureux beaucoup lesquelles aujourd travailleur mieux eux desarrollo ciudad jueves izquierda conocimiento ejemplo"
+    ).split()
+    word = lambda: r.choice(words)
 
     def secret() -> str:
-        body = r.choice([
+        return r.choice([
             lambda: pick(mixed, 20, 48), lambda: pick(mixed + "+/", 32, 64) + "=", lambda: pick(low + string.digits, 24, 40),
             lambda: r.choice(["ghp_", "gho_", "sk-", "sk_live_", "glpat-", "xoxb-", "AIza"]) + pick(mixed, 24, 40),
+            lambda: pick(string.ascii_letters, 16, 40), lambda: pick(low, 16, 32),
             lambda: f"eyJ{pick(mixed, 20, 30)}.eyJ{pick(mixed, 20, 40)}.{pick(mixed + '_-', 30, 43)}",
         ])()
-        return body if any(c.isdigit() for c in body) else body + "7"
 
     def harmless() -> str:
         return r.choice([
@@ -205,6 +232,7 @@ def labelled_texts(n: int = 2500, seed: int = 7) -> list[tuple[str, list[tuple[i
             lambda: ".".join(str(r.randint(0, 255)) for _ in range(4)), lambda: f"{word()}_{word()}{r.randint(1, 99)}.txt",
             lambda: "-".join(pick("0123456789abcdef", k) for k in (8, 4, 4, 4, 12)), lambda: f"{pick(up, 2, 4)}-{pick(string.digits, 4, 9)}",
             lambda: f"{word()}{word()}{r.randint(1, 2030)}", lambda: f"{word()}.{r.randint(1, 99)}{word()}", lambda: f"{r.randint(1, 99)}{word()}{word()}",
+            lambda: word() + "".join(word().capitalize() for _ in range(r.randint(1, 4))), lambda: "".join(word() for _ in range(r.randint(2, 5))),
         ])()
 
     out = []
@@ -227,8 +255,10 @@ def labelled_texts(n: int = 2500, seed: int = 7) -> list[tuple[str, list[tuple[i
             elif kind < 0.45:
                 text += " "
                 spans.append(len(text))
-                text += r.choice(["ghp_", "sk_live_", "glpat-", "xoxb-"]) + pick(mixed, 30, 40) + "4"
+                text += r.choice(["ghp_", "sk_live_", "glpat-", "xoxb-"]) + pick(mixed, 30, 40)
                 spans[-1] = (spans[-1], len(text))
+            elif kind < 0.6:
+                text += f" {r.choice(_NAMES)}{r.choice([' ', ' is ', ': '])}{r.choice([*words, *_NAMES])}"
             else:
                 text += " " + r.choice(["", "", "the key ", "id ", "see "]) + harmless()
             text += " " + " ".join(word() for _ in range(r.randint(0, 8))) + r.choice(["", ".", ";", "\n"])
