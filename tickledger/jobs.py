@@ -23,6 +23,7 @@ from .operators import events as E
 from .operators import fees
 from .operators import liquidity as LQ
 from .operators import logs as LG
+from .operators import nested
 from .operators import nfts as N
 from .operators import portfolio
 from .operators import pools as P
@@ -125,6 +126,13 @@ def decode_events_long(spark, d):
     return D.decode_events_long(logs, sp)
 
 
+def decode_nested_events(spark, d):
+    """Events with text, byte strings, arrays and tuples as arguments, one row per single value."""
+    session.configure(spark)
+    specs = nested.load_nested_specs(tables.read_table(spark, d, "payload_specs"))
+    return nested.decode_nested_events(tables.read_table(spark, d, "payload_logs"), specs)
+
+
 def decode_rejects(spark, d):
     """Logs that match a spec but cannot be decoded, with the first failing reason, to count and set aside."""
     logs, sp = _inputs(spark, d)

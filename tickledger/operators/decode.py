@@ -194,6 +194,21 @@ def text_by_type(w: str, abi_type: Column) -> Column:
     )
 
 
+def matched_logs(logs: DataFrame, specs: list) -> DataFrame:
+    """Each log once per spec that it matches, in one pass; ``_spec`` is the spec's place in the list.
+
+    Needs only a spec's ``topic`` and ``contract_address``.
+    """
+    topics = sorted({s.topic for s in specs})
+    hits = F.filter(F.array(*[F.when(matches(s), F.lit(i)) for i, s in enumerate(specs)]), lambda m: m.isNotNull())
+    return (
+        normalize_logs(prefilter(logs, topics))
+        .where(topic0().isin(*topics))
+        .select("block_number", "log_index", "block_timestamp", "address", "topics", "data", F.explode(hits).alias("_spec"))
+        .distinct()
+    )
+
+
 def match_all(logs: DataFrame, specs: list[EventSpec], with_payload: bool = False) -> DataFrame:
     """One row per (spec, matching log) in a single pass over ``logs``.
 
@@ -207,15 +222,7 @@ def match_all(logs: DataFrame, specs: list[EventSpec], with_payload: bool = Fals
     of the specs it matches, de-duplicated, and only its own spec's reason is
     evaluated, selected by a ``CASE`` on the spec index.
     """
-    topics = sorted({s.topic for s in specs})
-    hits = F.filter(F.array(*[F.when(matches(s), F.lit(i)) for i, s in enumerate(specs)]), lambda m: m.isNotNull())
-    matched = (
-        normalize_logs(prefilter(logs, topics))
-        .where(topic0().isin(*topics))
-        .select("block_number", "log_index", "block_timestamp", "address", "topics", "data", F.explode(hits).alias("_spec"))
-        .distinct()
-        .select("*", *log_checks())
-    )
+    matched = matched_logs(logs, specs).select("*", *log_checks())
     cols = [
         _by_spec([F.lit(s.protocol) for s in specs]).alias("protocol"),
         _by_spec([F.lit(s.event_name) for s in specs]).alias("event_name"),

@@ -98,6 +98,16 @@ EVENT_SPECS = T.StructType(
     ]
 )
 
+PAYLOAD_SPECS = T.StructType([T.StructField(c, T.StringType()) for c in ("event_name", "topic", "contract_address", "abi")])
+
+POSITION_LOOKUPS = T.StructType(
+    [
+        T.StructField("lookup_id", T.LongType()),
+        T.StructField("wallet", T.StringType()),
+        T.StructField("as_of", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "chain_logs": CHAIN_LOGS,
     "token_transfers": TOKEN_TRANSFERS,
@@ -106,6 +116,9 @@ SCHEMAS = {
     "protocol_cursors": PROTOCOL_CURSORS,
     "token_cursors": TOKEN_CURSORS,
     "event_specs": EVENT_SPECS,
+    "payload_logs": CHAIN_LOGS,
+    "payload_specs": PAYLOAD_SPECS,
+    "position_lookups": POSITION_LOOKUPS,
 }
 
 
