@@ -190,7 +190,11 @@ def event_values(spec: NestedSpec) -> str:
         else:
             values.append(compiler.values(t, f"{at}L", "0L", _text(name)))
             at += t.size
-    return f"concat({', '.join(values)})" if values else _NONE
+    if not values:
+        return _NONE
+    # Decided here rather than in a filter, which Spark would move down and so decode each log twice.
+    found = f"concat({', '.join(values)})"
+    return f"flatten(transform(array({found}), found -> if(exists(found, x -> x.path is null), filter(found, x -> false), found)))"
 
 
 def decode_nested_events(logs: DataFrame, specs: list[NestedSpec]) -> DataFrame:
@@ -213,7 +217,8 @@ def decode_nested_events(logs: DataFrame, specs: list[NestedSpec]) -> DataFrame:
         fits = own & (F.size("topics") == 1 + s.n_indexed)
         values = F.when(fits, F.expr(event_values(s))) if values is None else values.when(fits, F.expr(event_values(s)))
     decoded = read.select(names.alias("event_name"), "block_number", "log_index", values.alias("values"))
-    sound = decoded.where(~F.exists("values", lambda v: v.path.isNull()))
-    rows = sound.select("event_name", "block_number", "log_index", F.inline("values")).withColumn("word", F.lower(F.hex("raw")))
+    # An outer inline, since Spark puts a filter on the array before a plain one, and moves it down too.
+    rows = decoded.select("event_name", "block_number", "log_index", F.inline_outer("values")).where(F.col("path").isNotNull())
+    rows = rows.withColumn("word", F.lower(F.hex("raw")))
     value = F.when(F.col("form") == "string", F.col("raw").cast("string")).otherwise(text_by_type("word", F.col("form")))
     return rows.select("event_name", "block_number", "log_index", "path", "type", value.alias("value"))
