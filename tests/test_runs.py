@@ -55,7 +55,7 @@ def test_daily_run_equals_backfill_and_replays_cleanly(spark, sf001):
     # Running again from the saved cursor changes nothing.
     DY.run_core_daily(spark, logs, sp, seed, cursors, store, end)
     assert _rows(DY.positions_at(store, "core_positions", end)) == first
-    assert store.read_cursor(DY.CORE)[0] == dt.datetime(2025, 6, 4)
+    assert store.last_commit(DY.CORE)["window_end"] == dt.datetime(2025, 6, 4)
 
 
 def test_daily_nft_run_equals_backfill(spark, sf001):
@@ -156,20 +156,16 @@ def test_daily_core_equals_snapshot_of_its_range(spark, sf01):
     assert _rows(got) == _rows(expected.select(*got.columns))
 
 
-def test_extraction_writes_events_and_moves_cursor(spark, sf01):
-    store = Store(spark, new_run_dir(spark, "test_extract"))
-    logs = tables.logs(spark, sf01)
-    sp = S.load_specs(tables.specs(spark, sf01))
-    cursors = tables.read_table(spark, sf01, "protocol_cursors")
-    from tickledger.plans import extract as X
-
-    out = X.extract_protocol_events(spark, logs, sp, cursors, store, "vault_mainnet", "2025-06-12 00:00:00")
-    rows = out.collect()
+def test_extraction_writes_events_and_moves_cursor(spark, sf01, tmp_path):
+    rows = jobs.extract_protocol_events(spark, sf01, root=str(tmp_path)).collect()
     assert rows and {r.event_name for r in rows} <= {"Deposit", "Withdraw"}
     assert all(dt.datetime(2025, 6, 6, 1) < r.block_timestamp <= dt.datetime(2025, 6, 12) for r in rows)
-    deposits = store.read("events/vault_mainnet/deposit")
-    assert deposits.count() == len([r for r in rows if r.event_name == "Deposit"])
-    assert store.read_cursor("vault_mainnet")[0] == dt.datetime(2025, 6, 12)
+    store = Store(spark, str(tmp_path))
+    deposits = store.read("events/vault_mainnet/event=deposit")
+    assert deposits.select("deposit.lp_shares").count() == len([r for r in rows if r.event_name == "Deposit"])
+    assert store.last_commit("vault_mainnet_events")["window_end"] == dt.datetime(2025, 6, 12)
+    done = store.commits("vault_mainnet_events").collect()
+    assert sum(r.events for r in done) == len(rows) and len(done) == 6
 
 
 def test_daily_nft_equals_snapshot_of_its_range(spark, sf01):
@@ -192,10 +188,9 @@ def test_cursor_records_every_window(spark, sf001):
     store = Store(spark, new_run_dir(spark, "test_cursor_windows"))
     cursors = tables.read_table(spark, sf001, "protocol_cursors")
     DY.run_core_daily(spark, logs, sp, tables.token_seed(spark, sf001), cursors, store, "2025-06-03 00:00:00")
-    rows = spark.read.parquet(store.path("cursors", f"protocol={DY.CORE}")).orderBy("last_block_timestamp").collect()
-    assert [r.last_block_timestamp for r in rows] == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)]
-    assert [r.state_version for r in rows] == [None, None, dt.datetime(2025, 6, 3)]
-    assert store.read_cursor(DY.CORE) == (dt.datetime(2025, 6, 3), dt.datetime(2025, 6, 3))
+    rows = store.commits(DY.CORE).orderBy("window_end").collect()
+    assert [r.window_end for r in rows] == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)]
+    assert store.last_commit(DY.CORE)["window_end"] == dt.datetime(2025, 6, 3)
 
 
 def test_compaction_keeps_results(spark, sf001, tmp_path):

@@ -51,8 +51,8 @@ def _w(w: str) -> Column:
     return F.expr(w)
 
 
-def _prefix_is(w: str, n: int, digit: str) -> Column:
-    return F.substring(_w(w), 1, n) == F.lit(digit * n)
+def _prefix_is(w: str, n: int, digit: str) -> str:
+    return f"(substring({w}, 1, {n}) = '{digit * n}')"
 
 
 def address(w: str) -> Column:
@@ -65,62 +65,77 @@ def is_zero(w: str) -> Column:
 
 
 def uint_fits(w: str, bits: int) -> Column:
-    return _prefix_is(w, 64 - bits // 4, "0")
+    return F.expr(_prefix_is(w, 64 - bits // 4, "0"))
+
+
+def _low_sql(w: str, digits: int, base: int = 10) -> str:
+    return f"conv(substring({w}, {65 - digits}, {digits}), 16, {base})"
 
 
 def uint_small(w: str, bits: int) -> Column:
     """Unsigned integer from the low ``bits`` (at most 62) bits, as bigint."""
-    nd = bits // 4
-    return F.conv(F.substring(_w(w), 65 - nd, nd), 16, 10).cast("bigint")
+    return F.expr(f"cast({_low_sql(w, bits // 4)} as bigint)")
+
 
+def _negative_sql(w: str, nd: int) -> str:
+    return f"(substring({w}, {65 - nd}, 1) in ('8', '9', 'a', 'b', 'c', 'd', 'e', 'f'))"
 
-def _negative_at(w: str, nd: int) -> Column:
-    return F.substring(_w(w), 65 - nd, 1).isin("8", "9", "a", "b", "c", "d", "e", "f")
+
+def _int_fits_sql(w: str, bits: int) -> str:
+    nd = bits // 4
+    return f"(case when {_negative_sql(w, nd)} then {_prefix_is(w, 64 - nd, 'f')} else {_prefix_is(w, 64 - nd, '0')} end)"
 
 
 def int_fits(w: str, bits: int) -> Column:
     """True when the word is a properly sign-extended ``bits``-bit integer."""
-    nd = bits // 4
-    return F.when(_negative_at(w, nd), _prefix_is(w, 64 - nd, "f")).otherwise(_prefix_is(w, 64 - nd, "0"))
+    return F.expr(_int_fits_sql(w, bits))
 
 
 def int_small(w: str, bits: int) -> Column:
     """Signed two's-complement integer of the low ``bits`` (at most 32) bits."""
-    nd = bits // 4
-    raw = F.conv(F.substring(_w(w), 65 - nd, nd), 16, 10).cast("bigint")
-    return F.when(raw >= F.lit(1 << (bits - 1)), raw - F.lit(1 << bits)).otherwise(raw)
+    raw = f"cast({_low_sql(w, bits // 4)} as bigint)"
+    return F.expr(f"case when {raw} >= {1 << (bits - 1)}L then {raw} - {1 << bits}L else {raw} end")
+
+
+def _uint63_fits_sql(w: str) -> str:
+    return f"({_prefix_is(w, 48, '0')} and substring({w}, 49, 1) in ('0', '1', '2', '3', '4', '5', '6', '7'))"
 
 
 def uint63_fits(w: str) -> Column:
     """True when the word is an unsigned value of at most 2^63 - 1."""
-    return _prefix_is(w, 48, "0") & F.substring(_w(w), 49, 1).isin("0", "1", "2", "3", "4", "5", "6", "7")
+    return F.expr(_uint63_fits_sql(w))
 
 
 def uint63(w: str) -> Column:
-    return F.conv(F.substring(_w(w), 49, 16), 16, 10).cast("bigint")
+    return F.expr(f"cast({_low_sql(w, 16)} as bigint)")
+
+
+def _halves(w: str) -> tuple[str, str]:
+    return tuple(f"cast(conv(substring({w}, {at}, 16), 16, 10) as decimal(20,0))" for at in (33, 49))
 
 
-def _halves(w: str) -> tuple[Column, Column]:
-    hi = F.conv(F.substring(_w(w), 33, 16), 16, 10).cast("decimal(20,0)")
-    lo = F.conv(F.substring(_w(w), 49, 16), 16, 10).cast("decimal(20,0)")
-    return hi, lo
+def _uint128_fits_sql(w: str) -> str:
+    hi, lo = _halves(w)
+    return f"({_prefix_is(w, 32, '0')} and ({hi} < {_DEC38_HI}L or ({hi} = {_DEC38_HI}L and {lo} < {_DEC38_LO}L)))"
 
 
 def uint128_fits_decimal(w: str) -> Column:
     """True when the word is below 10^38, so it fits decimal(38,0)."""
+    return F.expr(_uint128_fits_sql(w))
+
+
+def _uint128_sql(w: str) -> str:
+    """A word known to be below 10^38, as ``hi * 2^64 + lo`` from two 64-bit halves in decimal arithmetic."""
     hi, lo = _halves(w)
-    return _prefix_is(w, 32, "0") & ((hi < F.lit(_DEC38_HI)) | ((hi == F.lit(_DEC38_HI)) & (lo < F.lit(_DEC38_LO))))
+    return f"cast({hi} * cast('{1 << 64}' as decimal(20,0)) + {lo} as decimal(38,0))"
 
 
 def uint128_decimal(w: str) -> Column:
     """Exact value of a word below 10^38 as decimal(38,0); NULL otherwise.
 
-    Built as ``hi * 2^64 + lo`` from two 64-bit halves in decimal arithmetic,
-    so liquidity sums are exact and a closed position nets to exactly zero.
+    Liquidity sums are therefore exact, and a closed position nets to exactly zero.
     """
-    hi, lo = _halves(w)
-    two64 = F.lit(str(1 << 64)).cast("decimal(20,0)")
-    return F.when(uint128_fits_decimal(w), (hi * two64 + lo).cast("decimal(38,0)"))
+    return F.expr(f"case when {_uint128_fits_sql(w)} then {_uint128_sql(w)} end")
 
 
 # Exact 256-bit decimal text. The word is split into eight 32-bit chunks that
@@ -163,26 +178,23 @@ def uint_text(w: str) -> Column:
     decimal(38,0) arithmetic, both inside generated code; only wider words
     pay for the limb arithmetic, which `CASE WHEN` evaluates lazily.
     """
-    return (
-        F.when(uint63_fits(w), F.conv(F.substring(_w(w), 49, 16), 16, 10))
-        .when(uint128_fits_decimal(w), uint128_decimal(w).cast("string"))
-        .otherwise(F.expr(_wide_text_sql(w)))
+    return F.expr(
+        f"case when {_uint63_fits_sql(w)} then {_low_sql(w, 16)} when {_uint128_fits_sql(w)} then cast({_uint128_sql(w)} as string)"
+        f" else {_wide_text_sql(w)} end"
     )
 
 
 def int_text(w: str) -> Column:
     """Exact two's-complement signed decimal text of a 256-bit word."""
     complement = f"translate({w}, '0123456789abcdef', 'fedcba9876543210')"
-    negative = F.substring(_w(w), 1, 1).isin("8", "9", "a", "b", "c", "d", "e", "f")
+    negative = _negative_sql(w, 64)
     # |v| - 1 is the complement's value; below 10^38 - 1 the magnitude stays in decimal(38,0).
-    small_neg = uint128_fits_decimal(complement) & (uint128_decimal(complement) < F.lit(str(10**38 - 1)).cast("decimal(38,0)"))
-    magnitude = (uint128_decimal(complement) + F.lit(1)).cast("decimal(38,0)").cast("string")
-    return (
-        F.when(int_fits(w, 64), F.conv(F.substring(_w(w), 49, 16), 16, -10))
-        .when(~negative & uint128_fits_decimal(w), uint128_decimal(w).cast("string"))
-        .when(negative & small_neg, F.concat(F.lit("-"), magnitude))
-        .when(negative, F.concat(F.lit("-"), F.expr(_wide_text_sql(complement, plus_one=True))))
-        .otherwise(F.expr(_wide_text_sql(w)))
+    small_neg = f"({_uint128_fits_sql(complement)} and {_uint128_sql(complement)} < cast('{10**38 - 1}' as decimal(38,0)))"
+    return F.expr(
+        f"case when {_int_fits_sql(w, 64)} then {_low_sql(w, 16, -10)}"
+        f" when not {negative} and {_uint128_fits_sql(w)} then cast({_uint128_sql(w)} as string)"
+        f" when {negative} and {small_neg} then concat('-', cast(cast({_uint128_sql(complement)} + 1 as decimal(38,0)) as string))"
+        f" when {negative} then concat('-', {_wide_text_sql(complement, plus_one=True)}) else {_wide_text_sql(w)} end"
     )
 
 

@@ -33,8 +33,10 @@ from .operators import specs as S
 from .operators import tokens as T
 from .operators import vault as V
 from .plans import backfill as B
+from .plans import catch_up as CU
 from .plans import daily as DY
 from .plans import extract as X
+from .plans import lookups as LK
 from .plans import snapshot as SN
 from .plans import tokens as TP
 from .plans import windows as W
@@ -50,6 +52,8 @@ RANGE_START = "2025-05-31 00:00:00"
 RANGE_END = "2025-07-01 00:00:00"
 DAILY_END = "2025-06-15 00:00:00"
 EXTRACT_END = "2025-06-12 00:00:00"
+CATCH_UP_MIDDLE = "2025-06-08 00:00:00"
+CATCH_UP_END = "2025-06-15 00:00:00"
 PLAN_END = "2025-06-30 12:00:00"
 TRANSFERS_SINCE = "2025-06-10 00:00:00"
 
@@ -64,6 +68,16 @@ def _store(spark: SparkSession, label: str, root: str | None = None) -> Store:
     return Store(spark, root or session.new_run_dir(spark, label))
 
 
+def _selected(spark: SparkSession, logs: DataFrame, specs: list) -> DataFrame:
+    """The given events' logs, saved apart from one scan, for jobs that decode several kinds of events.
+
+    Logs stored by ``topic0`` need no copy: each decoder then reads its own row groups.
+    """
+    if "topic0" in logs.columns:
+        return logs
+    return _store(spark, "selected_logs").replace(LG.selected_logs(logs, specs), "logs")
+
+
 # Decoding ---------------------------------------------------------------------
 
 def mint_events(spark, d):
@@ -185,10 +199,10 @@ def latest_swap(spark, d):
     return SN.last_swaps(logs, sp)
 
 
-def pool_dimension(spark, d):
-    """The pool table: latest creation per pool with both tokens' decimals."""
+def pool_dimension(spark, d, root=None):
+    """The pool table: latest creation per pool with both tokens' decimals. The table below ``root`` is brought up to date."""
     logs, sp = _inputs(spark, d)
-    return SN.pool_table(logs, sp, tables.token_seed(spark, d))
+    return _store(spark, "pool_dimension", root).keep("pools", SN.pool_table(logs, sp, tables.token_seed(spark, d)), ["pool"])
 
 
 def pool_state(spark, d, last=STATE_DAY_LAST, next_=STATE_DAY_NEXT):
@@ -262,10 +276,10 @@ def latest_nft_owner(spark, d):
     return N.latest_nft_owner(E.nft_transfer_events(logs, sp))
 
 
-def nft_dimension(spark, d):
-    """The NFT table: each paired NFT's pool, range and latest owner."""
+def nft_dimension(spark, d, root=None):
+    """The NFT table: each paired NFT's pool, range and latest owner. The table below ``root`` is brought up to date."""
     logs, sp = _inputs(spark, d)
-    return SN.nft_table(logs, sp)
+    return _store(spark, "nft_dimension", root).keep("nfts", SN.nft_table(_selected(spark, logs, E.position_events(sp)), sp), ["token_id"])
 
 
 def nft_owner_history(spark, d):
@@ -277,6 +291,7 @@ def nft_owner_history(spark, d):
 def nft_lifecycle_summary(spark, d):
     """Per minted NFT: mint and burn time, transfers, liquidity added and removed, current owner."""
     logs, sp = _inputs(spark, d)
+    logs = _selected(spark, logs, E.position_events(sp))
     return N.nft_lifecycle_summary(
         E.nft_transfer_events(logs, sp), E.increase_liquidity_events(logs, sp), E.decrease_liquidity_events(logs, sp)
     )
@@ -358,7 +373,7 @@ def core_positions(spark, d):
 def nft_positions(spark, d):
     """How much of each token every NFT owner holds, one row per NFT."""
     logs, sp = _inputs(spark, d)
-    return SN.nft_positions(logs, sp, tables.token_seed(spark, d))
+    return SN.nft_positions(_selected(spark, logs, E.position_events(sp)), sp, tables.token_seed(spark, d))
 
 
 def position_amounts(spark, d):
@@ -370,7 +385,7 @@ def position_amounts(spark, d):
 def wallet_token_holdings(spark, d):
     """Each wallet's total of each token over direct and NFT positions, never counting the manager's twice."""
     logs, sp = _inputs(spark, d)
-    seed = tables.token_seed(spark, d)
+    logs, seed = _selected(spark, logs, E.position_events(sp)), tables.token_seed(spark, d)
     info = SN.pool_info(logs, sp, seed)
     core = SN.core_positions(logs, sp, seed, info=info)
     return PS.wallet_token_holdings(core, SN.nft_positions(logs, sp, seed, info=info), E.manager_address(sp))
@@ -384,6 +399,30 @@ def wallet_portfolio_value(spark, d):
     return portfolio.wallet_portfolio_value(wallet_token_holdings(spark, d), portfolio.token_prices(links, store))
 
 
+def position_fee_income(spark, d):
+    """Fees that each direct position earned: every swap's fees shared among the positions in range at that moment."""
+    logs, sp = _inputs(spark, d)
+    logs = _selected(spark, logs, E.position_events(sp))
+    pools = SN.pool_table(logs, sp, tables.token_seed(spark, d))
+    return fees.position_fee_income(E.core_moves(logs, sp).distinct(), E.swap_events(logs, sp), pools)
+
+
+def position_returns(spark, d):
+    """What each direct position gave back and still holds, compared with simply keeping the deposited tokens."""
+    logs, sp = _inputs(spark, d)
+    logs = _selected(spark, logs, E.position_events(sp))
+    swaps, pools = SN.last_swaps(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d))
+    held = PS.position_amounts(SN.core_change(logs, sp), swaps, pools)
+    return fees.position_returns(E.mint_events(logs, sp), E.burn_events(logs, sp), held, swaps, pools)
+
+
+def position_history_lookup(spark, d):
+    """Which positions each asked wallet held at the asked moment, with liquidity and token amounts at that time."""
+    logs, sp = _inputs(spark, d)
+    logs = _selected(spark, logs, E.position_events(sp))
+    return LK.position_history_lookup(logs, sp, tables.token_seed(spark, d), tables.read_table(spark, d, "position_lookups"))
+
+
 def pool_locked_amounts(spark, d):
     """Principal held in each pool's positions, per token."""
     logs, sp = _inputs(spark, d)
@@ -463,7 +502,7 @@ def backfill_nft_positions(spark, d, start=RANGE_START, end=RANGE_END, root=None
 def wallet_daily_token_holdings(spark, d, start=RANGE_START, end=RANGE_END):
     """Each wallet's token totals at the end of every day, from the daily snapshots."""
     logs, sp = _inputs(spark, d)
-    seed = tables.token_seed(spark, d)
+    logs, seed = _selected(spark, logs, E.position_events(sp)), tables.token_seed(spark, d)
     core = B.backfill_core_positions(logs, sp, seed, start, end)
     nft = B.backfill_nft_positions(logs, sp, seed, start, end)
     return B.wallet_daily_token_holdings(core, nft, E.manager_address(sp))
@@ -474,7 +513,19 @@ def extract_protocol_events(spark, d, protocol=E.VAULT, end=EXTRACT_END, root=No
     logs, sp = _inputs(spark, d)
     store = _store(spark, "extract_protocol_events", root)
     cursors = tables.read_table(spark, d, "protocol_cursors")
-    return X.extract_protocol_events(spark, logs, sp, cursors, store, protocol, end)
+    start, _ = DY.start_of(store, f"{protocol}_events", protocol, cursors, sp)
+    DY.run(logs, sp, tables.token_seed(spark, d), cursors, store, protocol, end, with_positions=False)
+    return X.extracted(X.saved_events(store, protocol, start, end), protocol)
+
+
+def protocol_catch_up(spark, d, ends=(CATCH_UP_MIDDLE, CATCH_UP_END), root=None):
+    """Bring every idle protocol up to date, once for each of ``ends``, and report each processed window."""
+    logs, sp = _inputs(spark, d)
+    store = _store(spark, "protocol_catch_up", root)
+    cursors = tables.read_table(spark, d, "protocol_cursors")
+    for end in ends:
+        CU.catch_up(logs, sp, tables.token_seed(spark, d), cursors, store, end)
+    return CU.windows_done(store, CU.idle_protocols(cursors))
 
 
 # Tokens -----------------------------------------------------------------------

@@ -139,19 +139,23 @@ def typed_value(inp: AbiInput, w: str) -> Column:
 
 
 def decode_event(logs: DataFrame, spec: EventSpec, keep_invalid: bool = False, dedupe: bool = True,
-                 as_strings: bool = False, also: tuple[Column, ...] = ()) -> DataFrame:
+                 as_strings: bool = False) -> DataFrame:
     """Typed table of one event: log key, time, lower-cased emitter and one column per input.
 
     Exact repeats of a log count once (unless ``dedupe`` is off, for callers
     whose aggregation is already insensitive to repeats). Logs that cannot be
     decoded are dropped unless ``keep_invalid``, in which case a ``reason``
     column says why. With ``as_strings`` every input is text, as in the
-    long form. ``also`` adds columns computed from the log's lower-cased topics and data.
+    long form. ``logs`` may also be a table of :func:`route_events`, whose
+    rows are decoded already.
     """
+    if is_routed(logs):
+        name = snake_case(spec.event_name)
+        return logs.where(F.col("event") == name).select(*EVENT_KEY, f"{name}.*")
     value = (lambda inp, w: text_by_type(w, F.lit(inp.type))) if as_strings else typed_value
-    fields = [value(inp, _word(t, s)).alias(snake_case(inp.name)) for _, inp, t, s in spec.slots()]
+    fields = [v.alias(name) for name, v in decoded_fields(spec, value).items()]
     df = normalize_logs(prefilter(logs, [spec.topic])).where(matches(spec)).select(
-        "block_number", "log_index", "block_timestamp", "address", reject_reason(spec).alias("reason"), *fields, *also
+        "block_number", "log_index", "block_timestamp", "address", reject_reason(spec).alias("reason"), *fields
     )
     if not keep_invalid:
         df = df.where(F.col("reason").isNull()).drop("reason")
@@ -266,9 +270,53 @@ def decode_rejects(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     )
 
 
-def decoded_fields(spec: EventSpec) -> dict[str, Column]:
-    """The spec's inputs as typed columns, keyed by snake-case column name."""
-    return {snake_case(inp.name): typed_value(inp, _word(t, s)) for _, inp, t, s in spec.slots()}
+def decoded_fields(spec: EventSpec, value=typed_value) -> dict[str, Column]:
+    """The spec's inputs as columns, keyed by snake-case column name.
+
+    An event with an indexed sender ``from`` also gets ``is_mint``: whether that whole topic
+    is zero, which the 20 bytes of the decoded address can't tell.
+    """
+    fields = {snake_case(inp.name): value(inp, _word(t, s)) for _, inp, t, s in spec.slots()}
+    for _, inp, from_topics, slot in spec.slots():
+        if inp.name == "from" and from_topics:
+            fields["is_mint"] = abi.is_zero(_word(True, slot))
+    return fields
+
+
+# Rows of a routed table that did not decode stand under this name.
+REJECTS = "rejects"
+EVENT_KEY = ["block_number", "log_index", "block_timestamp", "address"]
+
+
+def route_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
+    """All given events in one table: each log's values in the struct column named for its event.
+
+    ``event`` is that column's name (the event's in snake case); the other struct columns are
+    NULL. A log that can't be decoded has ``event`` = ``rejects``, its event in ``event_name`` and
+    the first ``reason``. Exact repeats appear once. The specs' event names must differ.
+    :func:`decode_event` and :func:`signed_moves` read the saved table in place of logs.
+
+    Each event has a branch of its own, small enough for generated code; give it the logs of
+    :func:`logs.selected_logs`, saved, of which a branch reads only its topic's row groups.
+    """
+    names = [snake_case(s.event_name) for s in specs]
+    if len(set(names)) < len(names) or REJECTS in names:
+        raise ValueError(f"event names must differ from each other and from {REJECTS!r}: {names}")
+    out = None
+    for spec, name in zip(specs, names):
+        rows = decode_event(logs, spec, keep_invalid=True)
+        ok = F.col("reason").isNull()
+        one = rows.select(
+            F.when(ok, F.lit(name)).otherwise(F.lit(REJECTS)).alias("event"), F.lit(spec.event_name).alias("event_name"),
+            *EVENT_KEY, "reason", F.when(ok, F.struct(*[c for c in rows.columns if c not in (*EVENT_KEY, "reason")])).alias(name),
+        )
+        out = one if out is None else out.unionByName(one, allowMissingColumns=True)
+    return out
+
+
+def is_routed(logs: DataFrame) -> bool:
+    """Whether these are decoded rows of :func:`route_events` rather than raw logs."""
+    return "event" in logs.columns
 
 
 def signed_moves(logs: DataFrame, plus: EventSpec, minus: EventSpec, keys: list[str], plus_amount: str,
@@ -280,6 +328,13 @@ def signed_moves(logs: DataFrame, plus: EventSpec, minus: EventSpec, keys: list[
     removed here, so the caller chooses where to de-duplicate (once per batch
     job, or in a streaming state store).
     """
+    if is_routed(logs):
+        p, m = snake_case(plus.event_name), snake_case(minus.event_name)
+        amount = F.coalesce(F.col(p)[plus_amount], -F.col(m)[minus_amount]).cast("decimal(38,0)")
+        return logs.where(F.col("event").isin(p, m)).select(
+            "block_number", "log_index", "block_timestamp", "address",
+            *[F.coalesce(F.col(p)[k], F.col(m)[k]).alias(k) for k in keys], amount.alias("liquidity"),
+        )
     fp, fm = decoded_fields(plus), decoded_fields(minus)
     is_plus = matches(plus)
     ok = F.when(is_plus, reject_reason(plus).isNull()).when(matches(minus), reject_reason(minus).isNull()).otherwise(False)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import abi
 from .decode import decode_event, signed_moves
 from .specs import EventSpec, find_spec
 
@@ -34,8 +33,9 @@ def burn_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     return d.select(*KEY, F.col("address").alias("pool"), "owner", "tick_lower", "tick_upper", "amount", "amount_0", "amount_1")
 
 
-def swap_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    d = decode_event(logs, find_spec(specs, POOL, "Swap"))
+def swap_events(logs: DataFrame, specs: list[EventSpec], dedupe: bool = True) -> DataFrame:
+    """Swaps; callers that repeats can't change, such as a maximum, leave them in and decode only the columns they use."""
+    d = decode_event(logs, find_spec(specs, POOL, "Swap"), dedupe=dedupe)
     return d.select(
         *KEY,
         F.col("address").alias("pool"),
@@ -71,8 +71,7 @@ def decrease_liquidity_events(logs: DataFrame, specs: list[EventSpec]) -> DataFr
 
 def nft_transfer_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     """Position-NFT transfers; a sender word of zeros marks a mint, a zero recipient a burn."""
-    is_mint = abi.is_zero(abi.topic_word_sql("topics", 1)).alias("is_mint")
-    d = decode_event(logs, find_spec(specs, NFT, "Transfer"), also=(is_mint,))
+    d = decode_event(logs, find_spec(specs, NFT, "Transfer"))
     return d.select(
         *KEY,
         _token_id(),
@@ -92,6 +91,13 @@ def vault_withdraw_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     return d.select(*KEY, "recipient", "shares", "amount_0", "amount_1")
 
 
+def position_events(specs: list[EventSpec]) -> list[EventSpec]:
+    """The specs of all events that pools, NFTs and their positions are computed from."""
+    return [find_spec(specs, POOL, e) for e in ("PoolCreated", "Mint", "Burn", "Swap")] + [
+        find_spec(specs, NFT, e) for e in ("IncreaseLiquidity", "DecreaseLiquidity", "Transfer")
+    ]
+
+
 def manager_address(specs: list[EventSpec]) -> str:
     """The position manager: the contract that emits the NFT protocol's IncreaseLiquidity."""
     return find_spec(specs, NFT, "IncreaseLiquidity").contract_address

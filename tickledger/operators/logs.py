@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import abi
 from ..functions.time import between
-from .decode import RAW_LOG_COLUMNS
+from .decode import RAW_LOG_COLUMNS, prefilter
 from .specs import EventSpec
 
 
@@ -34,6 +34,17 @@ def protocol_logs(logs: DataFrame, specs: list[EventSpec], use_contracts: bool,
     return between(logs, last, next_).where(cond).select(*RAW_LOG_COLUMNS).distinct()
 
 
+def selected_logs(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
+    """The given events' logs in the layout of :func:`with_topic0`, sorted so that each event's lie together.
+
+    Saved once, this table stands in for the logs in a job that decodes several kinds of
+    events: the logs are scanned once, and each decoder then reads the row groups of its topic.
+    """
+    topics = sorted({s.topic for s in specs})
+    own = prefilter(logs, topics).where(_topic0_lower().isin(*topics))
+    return own.select(*RAW_LOG_COLUMNS).withColumn("topic0", _topic0_lower()).sortWithinPartitions("topic0")
+
+
 def core_filtered_logs(logs: DataFrame, specs: list[EventSpec], last, next_) -> DataFrame:
     """Mint, Burn, Swap and PoolCreated logs from any contract in ``(last, next]``."""
     return protocol_logs(logs, specs, use_contracts=False, last=last, next_=next_)

@@ -36,7 +36,9 @@ def window_ends(start, end) -> list[dt.datetime]:
 
 
 def tag(end) -> Column:
-    """The end of the window a log falls in: the next UTC midnight, capped at ``end``."""
+    """The end of the window a log falls in: the next UTC midnight, capped at ``end``; its own time without ``end``."""
+    if end is None:
+        return F.col("block_timestamp")
     return F.least(window_end(F.col("block_timestamp")), ts(end))
 
 
@@ -80,7 +82,7 @@ def _running(per_window: DataFrame, key: list[str], agg: dict[str, str]) -> Data
 def pool_info_by_window(rng: DataFrame, specs: list[EventSpec], seed: DataFrame, end, base_pools: DataFrame | None = None,
                         base_end=None) -> DataFrame:
     """Per pool and window end: the window's last swap joined to the pool's latest creation so far."""
-    swaps = E.swap_events(rng, specs).withColumn("window_end", tag(end))
+    swaps = E.swap_events(rng, specs, dedupe=False).withColumn("window_end", tag(end))
     last = F.max(F.struct(*[F.col(c) for c in ORDER], "tick", "sqrt_price_x96")).alias("_l")
     state = swaps.groupBy("pool", "window_end").agg(last).select(
         "pool", "window_end", F.col("_l.tick").alias("tick"), F.col("_l.sqrt_price_x96").cast("double").alias("sqrt_price_x96")
@@ -154,7 +156,7 @@ PAIR = "struct<block_number:bigint,log_index:bigint,pool:string,tick_lower:int,t
 OWNER = "struct<block_number:bigint,log_index:bigint,owner:string>"
 
 
-def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: dict[str, DataFrame] | None = None, base_end=None) -> DataFrame:
+def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: DataFrame | None = None, base_end=None) -> DataFrame:
     """Per NFT and window it changed in: liquidity, latest pairing and latest owner as of that window's end.
 
     Liquidity moves, pairings and transfers (and saved state, when given) are
@@ -174,15 +176,7 @@ def nft_history(rng: DataFrame, specs: list[EventSpec], end, base: dict[str, Dat
                          F.struct(*ORDER, "owner").cast(OWNER).alias("own")),
     ]
     if base is not None:
-        at = ts(base_end).alias("window_end")
-        if base.get("liquidity") is not None:
-            parts.append(base["liquidity"].select("token_id", at, F.col("liquidity").cast(DEC).alias("delta"), no_pair.alias("pair"), no_owner.alias("own")))
-        if base.get("pairs") is not None:
-            parts.append(base["pairs"].select("token_id", at, no_delta.alias("delta"),
-                                              F.struct(*ORDER, "pool", "tick_lower", "tick_upper").cast(PAIR).alias("pair"), no_owner.alias("own")))
-        if base.get("owners") is not None:
-            parts.append(base["owners"].select("token_id", at, no_delta.alias("delta"), no_pair.alias("pair"),
-                                               F.struct(*ORDER, "owner").cast(OWNER).alias("own")))
+        parts.append(base.select("token_id", ts(base_end).alias("window_end"), F.col("liquidity").cast(DEC).alias("delta"), "pair", "own"))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)

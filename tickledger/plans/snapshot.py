@@ -23,7 +23,7 @@ def pool_table(logs: DataFrame, specs: list[EventSpec], seed: DataFrame) -> Data
 
 
 def last_swaps(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
-    return pools.latest_swap(E.swap_events(logs, specs))
+    return pools.latest_swap(E.swap_events(logs, specs, dedupe=False))
 
 
 def pool_info(logs: DataFrame, specs: list[EventSpec], seed: DataFrame, swap_logs: DataFrame | None = None) -> DataFrame:

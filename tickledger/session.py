@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The JVM never compiles methods above 8000 bytes of bytecode. Decoders that generate larger ones run split up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
