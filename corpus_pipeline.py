@@ -16,18 +16,20 @@ from tickledger.llm.tables import open_table, stored
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their bad lines; those that fail as a whole, or lose too much, go."""
-    kept = line_cleaning.clean_lines(docs).where("kept").withColumn("text", F.col("clean_text"))
+    judged = line_cleaning.clean_lines(docs.select(F.struct(*docs.columns).alias("whole_row"), "text")).where("kept")
+    new = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return judged.select(*[new.get(c, F.col("whole_row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the first in the order of the table."""
-    rows = docs.withColumn("row_number_", F.monotonically_increasing_id())
-    groups = near_duplicates.group_documents(rows.select(F.col("row_number_").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_number_"))
-    return rows.join(first, "row_number_", "left_semi").drop("row_number_")
+    # Numbers depend on how Spark splits the files, so they are written down before they are used twice.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    groups = near_duplicates.group_documents(rows.select(F.col("row_number").alias("doc_id"), F.col("doc.text").alias("text")))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

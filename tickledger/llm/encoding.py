@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 
 #: Words that a Python worker remembers; when full, it starts again from nothing.
-REMEMBERED_WORDS = 1_500_000
-_SLOTS = 1 << 22
+REMEMBERED_WORDS = 600_000
+_SLOT_BITS = 20
+_SLOTS = 1 << _SLOT_BITS
+#: New words encoded at a time.
+_LEARNED = 4096
 _SHORT = 64
 _SEGMENT_BYTES = 1 << 20
 
@@ -83,14 +87,14 @@ class Encoder:
 
     def _forget(self) -> None:
         self._keys = np.zeros(_SLOTS, np.uint64)
-        self._at = np.zeros(_SLOTS, np.int64)
+        self._at = np.zeros(_SLOTS, np.int32)
         self._length = np.zeros(_SLOTS, np.int32)
         self._ids = np.zeros(1 << 20, np.uint32)
         self._used = self._words = 0
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key, or the free slot where it belongs."""
-        slots = (keys >> np.uint64(64 - 22)).astype(np.int64)
+        slots = (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
         held = self._keys[slots]
         wrong = np.flatnonzero((held != keys) & (held != 0))
         while len(wrong):
@@ -101,7 +105,7 @@ class Encoder:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         """Encode words that aren't known yet; ``keys`` are distinct."""
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = [e.ids for at in range(0, len(words), _LEARNED) for e in self._tokenizer.encode_batch_fast(words[at : at + _LEARNED], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
         while self._used + len(flat) > len(self._ids):
@@ -120,17 +124,46 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many each text has."""
-        parts, counts, segment, size = [], [], [], 0
-        for text in texts:
-            segment.append(text.encode("utf-8", "replace"))
-            size += len(segment[-1])
-            if size >= _SEGMENT_BYTES:
-                ids, n = self._encode_segment(segment)
-                parts.append(ids)
-                counts.append(n)
-                segment, size = [], 0
-        ids, n = self._encode_segment(segment)
-        return np.concatenate([*parts, ids]), np.concatenate([*counts, n])
+        parts, counts = [], np.zeros(len(texts), np.int64)
+        segment: list[bytes] = []
+        owners: list[int] = []
+        size = 0
+
+        def flush() -> None:
+            ids, n = self._encode_segment(segment)
+            parts.append(ids)
+            np.add.at(counts, owners, n)
+
+        for i, text in enumerate(texts):
+            for piece in self._pieces(text.encode("utf-8", "replace")):
+                segment.append(piece)
+                owners.append(i)
+                size += len(piece)
+                if size >= _SEGMENT_BYTES:
+                    flush()
+                    segment, owners, size = [], [], 0
+        flush()
+        return np.concatenate(parts), counts
+
+    def _pieces(self, text: bytes) -> Iterator[bytes]:
+        """The text, cut where a word begins if it is long, so that memory doesn't grow with it."""
+        if len(text) > _SEGMENT_BYTES and b"<|" in text and any(s.encode() in text for s in self._special):
+            yield text
+            return
+        at, reach = 0, _SEGMENT_BYTES
+        while len(text) - at > _SEGMENT_BYTES:
+            window = np.frombuffer(text, np.uint8, min(reach, len(text) - at), at)
+            starts = _word_starts(window, np.array([0]), np.array([len(window)]))
+            # What follows the window decides about its last places.
+            starts = starts[(starts > 0) & (starts < len(window) - 4)]
+            if len(starts):
+                yield text[at : at + starts[-1]]
+                at, reach = at + int(starts[-1]), _SEGMENT_BYTES
+            elif at + reach >= len(text):
+                break
+            else:
+                reach *= 2
+        yield text[at:]
 
     def _encode_segment(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))

@@ -55,6 +55,9 @@ _PAIRS = frozenset(
 
 _OUT, _BEGIN, _IN = range(3)
 _NEVER = -1e9
+#: A run made of no more different characters than this is no secret to the model.
+FILLER_CHARACTERS = 3
+
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -146,7 +149,7 @@ class Tagger:
         return tags[::-1]
 
     def secrets(self, text: str) -> list[tuple[int, int]]:
-        """Start and end of every secret that the tags tell."""
+        """Start and end of every secret that the tags tell; runs of a few characters, such as fillers, hide nothing."""
         found: list[tuple[int, int]] = []
         file = None
         for chain in _chains(text):
@@ -156,7 +159,7 @@ class Tagger:
                     found.append((start, end))
                 elif tag == _IN:
                     found[-1] = (found[-1][0], end)
-        return found
+        return [(start, end) for start, end in found if len(set(text[start:end])) > FILLER_CHARACTERS]
 
 
 def train(examples: list[tuple[str, list[tuple[int, int]]]], passes: int = 6, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
