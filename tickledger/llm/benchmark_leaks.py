@@ -1,7 +1,8 @@
 """Finds documents that contain passages of benchmark texts, exact or with small edits.
 
 Any PASSAGE bytes of a benchmark text are a passage, wherever they begin, and so is
-a whole text that is shorter. By the q-gram lemma, a text region within k edits of a
+a whole text that is shorter. A text under SHORT bytes may be an everyday phrase, so
+it only counts where it fills a line of its own, as it stands. By the q-gram lemma, a text region within k edits of a
 passage of m bytes shares at least m + 1 - (k + 1) q of its q-grams with it, all on
 k + 1 neighbouring diagonals (place in the text less place in the benchmark text).
 Shared q-grams are looked up in overlapping bands of diagonals; only passages that
@@ -26,6 +27,8 @@ from .tables import open_table
 GRAM = 8
 #: About 13 words.
 PASSAGE = 80
+#: About 7 words.
+SHORT = 40
 #: Edits allowed in a passage, as a share of its bytes.
 EDITS = 0.1
 #: Benchmark bytes searched for in one pass over the documents; larger benchmarks take several.
@@ -53,6 +56,11 @@ def _fold(text: str) -> np.ndarray:
     return _FOLD[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
 
 
+def _line(text: str) -> str:
+    """What two lines must share to be the same."""
+    return " ".join(text.lower().split())
+
+
 @dataclass
 class Leak:
     text: int
@@ -65,7 +73,12 @@ class Passages:
     """The passages of a block of benchmark texts, which are indexed by q-gram."""
 
     def __init__(self, texts: list[str], edits: float = EDITS):
-        folded = [_fold(t) for t in texts]
+        self.lines: dict[str, list[int]] = {}
+        for i, t in enumerate(texts):
+            if len(t.encode("utf-8", "replace")) < SHORT and _line(t):
+                self.lines.setdefault(_line(t), []).append(i)
+        short = {i for same in self.lines.values() for i in same}
+        folded = [_fold("" if i in short else t) for i, t in enumerate(texts)]
         sizes = np.array([len(f) for f in folded], np.int64)
         self.data, self.starts, self.sizes = np.concatenate([*folded, np.zeros(0, np.uint8)]), np.cumsum(sizes) - sizes, sizes
         self.lengths = np.minimum(sizes, PASSAGE)
@@ -137,6 +150,8 @@ class Passages:
         best: dict[tuple[int, int], Leak] = {}
         folded, first, size = [], 0, 0
         for i, text in enumerate(texts):
+            for leak in self._search_lines(text, i):
+                best.setdefault((i, leak.item), leak)
             folded.append(_fold(text))
             size += len(folded[-1])
             if size >= _SEGMENT or i == len(texts) - 1:
@@ -147,6 +162,14 @@ class Passages:
                 folded, first, size = [], i + 1, 0
         return list(best.values())
 
+    def _search_lines(self, text: str, number: int) -> Iterator[Leak]:
+        """Short benchmark texts that fill a line."""
+        at = 0
+        for line in text.split("\n") if self.lines else ():
+            for item in self.lines.get(_line(line), ()):
+                yield Leak(number, item, 0, at)
+            at += len(line.encode("utf-8", "replace")) + 1
+
     def _search_segment(self, folded: list[np.ndarray], first: int) -> Iterator[Leak]:
         # Zero bytes between texts keep matches from running over.
         gap = np.zeros(2 * PASSAGE, np.uint8)
@@ -210,8 +233,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item found in it: ``doc_id``, ``item_id``, ``edits`` and ``start``.
 
     ``start`` is about where the passage begins, in bytes. Null and empty texts
-    hold nothing, nor do benchmark texts under GRAM bytes. Repeated documents
-    each give their rows. Other columns are ignored.
+    hold nothing. Repeated documents each give their rows. Other columns are ignored.
     """
     def search(ids: list[int], texts: list[str]):
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

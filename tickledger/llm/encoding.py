@@ -11,8 +11,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words that a Python worker remembers; when full, it starts again from nothing.
 REMEMBERED_WORDS = 600_000
@@ -69,6 +72,22 @@ def default_tokenizers() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """This process's encoder: a task finds the words known that earlier tasks of its worker met."""
+    return Encoder(path)
+
+
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in slices of about _SEGMENT_BYTES of text, so that few texts and ids are held at a time."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    parts = np.cumsum(sizes, dtype=np.int64) // _SEGMENT_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(bounds, bounds[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 class Encoder:
     """Ids of whole texts, equal to those of the tokenizer file at ``path`` without special tokens added.
 

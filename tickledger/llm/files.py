@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def full_url(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage named: as in Spark, one without a scheme lies in the cluster's default storage."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
 
 
 def _locate(url: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(url)
+    # Hadoop's names for storage that Arrow knows by others.
+    url = re.sub(r"^s3[an]:", "s3:", url)
+    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", url))
 
 
 class NewFile:

@@ -27,9 +27,10 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_LOST_PERCENT = 50
 
-#: Notices that belong to a site, not to a text; only lines of few words are tested.
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|cookie (policy|settings)|privacy policy|terms of (use|service)|accept (all )?cookies"
+#: Notices that belong to a site, not to a text: a short line with RIGHTS goes, and one that NOTICES make up most of.
+RIGHTS = r"(?i)\ball rights reserved\b"
+NOTICES = (
+    r"(?i)\b(cookie (policy|settings)|privacy policy|terms of (use|service)|accept (all )?cookies"
     r"|sign (in|up)|log in|subscribe (now|to)|share this|follow us|read more|click here|enable javascript|powered by"
     r"|skip to content|back to top)\b"
 )
@@ -87,15 +88,20 @@ def _words_in_repeated_phrases(words: Column) -> Column:
     return F.when(F.size(words) > PHRASE_WORDS, counted).otherwise(0).cast("long")
 
 
+def _mostly_notices(line: Column) -> Column:
+    """Whether a line's notices are at least as long as what else it says."""
+    return line.rlike(NOTICES) & (F.length(F.regexp_replace(line, NOTICES, "")) * 2 <= F.length(line))
+
+
 def _is_bad_line(line: Column) -> Column:
     """A line that is navigation, noise or boilerplate; a line without words is kept."""
     gaps = _count(F.trim(line), " \t") + 1
     return (
-        (_count(line, "|»›•·") * 4 > gaps)  # menu entries between separators
+        ((_count(line, "|»›•·") - line.rlike(r"^\s*[»›•·]").cast("int")) * 4 > gaps)  # menu entries between separators, after any bullet
         | (_count(line, SYMBOLS) * 2 > gaps)  # symbols in every other word
-        | (_count(line, "!") * 2 > gaps)
+        | ((_count(line, "!") > 2) & (_count(line, "!") * 2 > gaps))
         | ((gaps >= 4) & (F.upper(line) == line) & (F.lower(line) != line))  # all in capitals
-        | ((gaps <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
+        | ((gaps <= BOILERPLATE_WORDS) & (line.rlike(RIGHTS) | _mostly_notices(line)))
         | ((gaps >= 40) & ~line.rlike(r"[\p{P}]"))  # a long run of words without a sentence
     )
 

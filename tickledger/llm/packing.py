@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .encoding import Encoder, default_tokenizers
+from .encoding import default_tokenizers, shared_encoder, slices
 from .tables import open_table, stored
 
 LENGTH = 4096
@@ -121,8 +121,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     or repeated id each give their own pieces. Other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
-        for batch in batches:
+        encoder = shared_encoder(tokenizer)
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             ids, lengths = encoder.encode(batch.column(1).fill_null("").to_pylist())
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
             rows, at = [], 0

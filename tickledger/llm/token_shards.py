@@ -14,6 +14,7 @@ is the number of bits set before its own.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
-from .encoding import Encoder, default_tokenizers
-from .files import NewFile, StoredFile
+from .encoding import default_tokenizers, shared_encoder, slices
+from .files import NewFile, StoredFile, full_url
 from .tables import open_table, stored
 
 _MAGIC = 0x5348_4152_4449_4453
-_READ_IDS = 4 << 20
+_READ_IDS = 1 << 20
+#: The number of bits set so far is stored for each block of this many.
+_RANKED_BITS = 4096
+#: The tables behind a shard's ids, in order: documents' keys, whether they have one, their bounds, then the index.
+_TABLES = {
+    "keys": np.int64, "known": np.uint8, "ends": np.int64, "level_sizes": np.int64, "bits": np.uint8,
+    "ranks": np.int64, "prints": np.uint32, "values": np.int64,
+}
 
 
 def _mix(keys: np.ndarray, level: int) -> np.ndarray:
@@ -67,6 +75,10 @@ class KeyIndex:
             left, base = left[~here], base + size
         return slots
 
+    def ranks(self, block: int) -> np.ndarray:
+        """How many bits are set before each block of ``block`` bits."""
+        return self._before[::block]
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or -1 where the key isn't held."""
         slots = self._slots(keys)
@@ -94,62 +106,114 @@ class ShardWriter:
         ends = np.cumsum(np.concatenate(self._lengths))
         distinct, first = np.unique(keys[known], return_index=True)
         index = KeyIndex.build(distinct, np.flatnonzero(known)[first])
-        tables = [keys, known.astype(np.uint8), ends.astype(np.int64), index.level_sizes, np.packbits(index.bits), index.prints, index.values]
-        for t in tables:
-            self._file.write(t.tobytes())
-        self._file.write(np.array([self._type.itemsize, *map(len, tables), len(index.bits), _MAGIC], np.int64).tobytes())
+        tables = {
+            "keys": keys, "known": known, "ends": ends, "level_sizes": index.level_sizes, "bits": np.packbits(index.bits),
+            "ranks": index.ranks(_RANKED_BITS), "prints": index.prints, "values": index.values,
+        }
+        for name, kind in _TABLES.items():
+            self._file.write(tables[name].astype(kind).tobytes())
+        self._file.write(np.array([self._type.itemsize, *(len(tables[t]) for t in _TABLES), len(index.bits), _MAGIC], np.int64).tobytes())
         self._file.close()
         return self._file.url, len(keys), int(ends[-1]), int(distinct[0]) if len(distinct) else None
 
 
 class Shard:
-    """An open shard: ``get`` reads one document's ids, ``documents`` reads all in order."""
+    """An open shard: ``get`` reads one document's ids, ``documents`` reads all in order.
 
-    _TYPES = (np.int64, np.uint8, np.int64, np.int64, np.uint8, np.uint32, np.int64)
+    Opening reads the footer and the levels' sizes. ``get`` then reads a few dozen bytes
+    of the index, at places it computes, and the ids.
+    """
 
     def __init__(self, url: str):
-        self._file = StoredFile(url)
-        footer = 8 * (len(self._TYPES) + 3)
+        self._file = StoredFile(url, block=4096)
+        footer = 8 * (len(_TABLES) + 3)
         width, *counts, n_bits, magic = np.frombuffer(self._file.read(self._file.size - footer, footer), np.int64).tolist()
         if magic != _MAGIC:
             raise ValueError(f"{url} is no finished shard")
-        self._type = np.dtype(f"<u{width}")
-        at, tables = self._file.size - footer, []
-        for kind, n in reversed(list(zip(self._TYPES, counts))):
+        self._type, self._n_bits, self._tables = np.dtype(f"<u{width}"), n_bits, {}
+        at = self._file.size - footer
+        for (name, kind), n in reversed(list(zip(_TABLES.items(), counts))):
             at -= n * np.dtype(kind).itemsize
-            tables.append(np.frombuffer(self._file.read(at, n * np.dtype(kind).itemsize), kind))
-        self.keys, known, self.ends, sizes, bits, prints, values = reversed(tables)
-        self.known = known.astype(bool)
-        self.index = KeyIndex(sizes, np.unpackbits(bits, count=n_bits), prints, values)
+            self._tables[name] = at, np.dtype(kind), n
+        self._level_sizes = self._part("level_sizes")
+
+    def _part(self, table: str, first: int = 0, n: int | None = None) -> np.ndarray:
+        """``n`` values of a table of the index, or as many as it has."""
+        at, kind, size = self._tables[table]
+        n = size - first if n is None else min(n, size - first)
+        return np.frombuffer(self._file.read(at + first * kind.itemsize, n * kind.itemsize), kind)
 
     def _ids(self, start: int, end: int) -> np.ndarray:
         w = self._type.itemsize
         return np.frombuffer(self._file.read(start * w, (end - start) * w), self._type)
 
+    def _number(self, doc_id: int) -> int | None:
+        """The place of a document among the shard's."""
+        key, base = np.array([doc_id], np.int64), 0
+        for level, size in enumerate(self._level_sizes.tolist()):
+            block, bit = divmod(base + int(_mix(key, level)[0] % np.uint64(size)), _RANKED_BITS)
+            bits = np.unpackbits(self._part("bits", block * _RANKED_BITS // 8, _RANKED_BITS // 8))
+            if bits[bit]:
+                slot = int(self._part("ranks", block, 1)[0]) + int(bits[:bit].sum())
+                same = self._part("prints", slot, 1)[0] == _mix(key, -2).astype(np.uint32)[0]
+                return int(self._part("values", slot, 1)[0]) if same else None
+            base += size
+        return None
+
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of a document, of the first of several rows with its key; None if the shard has none."""
-        n = int(self.index.find(np.array([doc_id], np.int64))[0])
-        return None if n < 0 else self._ids(int(self.ends[n - 1]) if n else 0, int(self.ends[n]))
+        n = self._number(doc_id)
+        if n is None:
+            return None
+        start, end = self._part("ends", n - 1, 2).tolist() if n else (0, int(self._part("ends", 0, 1)[0]))
+        return self._ids(start, end)
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Key, start and ids of every document, each found through the index; repeated rows follow their first."""
-        numbers = self.index.find(self.keys)
-        again = np.arange(len(self.keys)) - np.where(self.known, numbers, np.arange(len(self.keys)))
-        if (again < 0).any() or (self.known & (numbers < 0)).any():
+        keys, known, ends = self._part("keys"), self._part("known").astype(bool), self._part("ends")
+        bits = np.unpackbits(self._part("bits"), count=self._n_bits)
+        numbers = KeyIndex(self._level_sizes, bits, self._part("prints"), self._part("values")).find(keys)
+        again = np.arange(len(keys)) - np.where(known, numbers, np.arange(len(keys)))
+        if (again < 0).any() or (known & (numbers < 0)).any():
             raise ValueError("the shard's index doesn't match its documents")
-        starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         first = 0
-        while first < len(self.keys):
-            last = max(first + 1, int(np.searchsorted(self.ends, starts[first] + _READ_IDS, "right")))
-            ids = self._ids(int(starts[first]), int(self.ends[last - 1]))
+        while first < len(keys):
+            last = max(first + 1, int(np.searchsorted(ends, starts[first] + _READ_IDS, "right")))
+            ids = self._ids(int(starts[first]), int(ends[last - 1]))
             for i in range(first, last):
-                yield int(self.keys[i]) if self.known[i] else None, int(starts[i]), ids[starts[i] - starts[first] : self.ends[i] - starts[first]]
+                yield int(keys[i]) if known[i] else None, int(starts[i]), ids[starts[i] - starts[first] : ends[i] - starts[first]]
             first = last
 
     def close(self) -> None:
         self._file.close()
 
 
+class ShardedIds:
+    """Keyed access to all shards of a corpus, given the table that :func:`write_shards` returns."""
+
+    def __init__(self, shards: DataFrame):
+        # One short row per file.
+        files = sorted(tuple(r) for r in shards.where("first_doc_id is not null").select("first_doc_id", "path").collect())
+        self._first, self._paths = [f for f, _ in files], [p for _, p in files]
+        self._open: dict[str, Shard] = {}
+
+    def get(self, doc_id: int) -> np.ndarray | None:
+        """The ids of a document, from the one shard that can hold it; None if there is none."""
+        at = bisect_right(self._first, doc_id) - 1
+        if at < 0:
+            return None
+        path = self._paths[at]
+        if path not in self._open:
+            self._open[path] = Shard(path)
+        return self._open[path].get(doc_id)
+
+    def close(self) -> None:
+        for shard in self._open.values():
+            shard.close()
+        self._open.clear()
+
+
 def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode every text, append ``end_id``, and write shards whose keys follow one another.
 
@@ -159,10 +223,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
     columns are ignored, and an empty table gives no shards.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = Encoder(tokenizer), None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        encoder, shard = shared_encoder(tokenizer), None
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             shard = shard or ShardWriter(folder, "<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4")
             ids, lengths = encoder.encode(batch.column(1).fill_null("").to_pylist())
             shard.add(batch.column(0), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
@@ -170,6 +232,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
             path, documents, ids, first = shard.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "documents": [documents], "ids": [ids], "first_doc_id": pa.array([first], pa.int64())})
 
+    folder = full_url(docs.sparkSession, folder)
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", "text").repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
     return stored(ordered.mapInArrow(write, "path string, documents long, ids long, first_doc_id long"), "id-shards")

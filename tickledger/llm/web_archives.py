@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from .files import NewFile, StoredFile
+from .files import NewFile, StoredFile, full_url
 from .tables import open_table, stored, text_or_empty
 
 _VERSION = b"WARC/1."
@@ -195,6 +195,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     )
 
+    folder = full_url(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive = None
         for batch in batches:
