@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from . import session
 from .functions.time import between, ts
+from .operators import activity
 from .operators import decode as D
 from .operators import events as E
 from .operators import fees
@@ -28,10 +29,12 @@ from .operators import nfts as N
 from .operators import portfolio
 from .operators import pools as P
 from .operators import positions as PS
+from .operators import prices
 from .operators import quality as Q
 from .operators import specs as S
 from .operators import tokens as T
 from .operators import vault as V
+from .operators import wallets
 from .plans import backfill as B
 from .plans import catch_up as CU
 from .plans import daily as DY
@@ -231,6 +234,19 @@ def pool_fee_estimate(spark, d):
     return fees.pool_fee_estimate(E.swap_events(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d)))
 
 
+def pool_hourly_prices(spark, d):
+    """Hourly price series of every pool without gaps: open, high, low, close and time-weighted mean."""
+    logs, sp = _inputs(spark, d)
+    return prices.pool_hourly_prices(E.swap_events(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d)), _last_moment(logs))
+
+
+def pool_market_depth(spark, d):
+    """How much of each token moves every pool's price by given percentages, up and down."""
+    logs, sp = _inputs(spark, d)
+    logs = _selected(spark, logs, E.position_events(sp))
+    return prices.pool_market_depth(SN.core_change(logs, sp), SN.last_swaps(logs, sp), SN.pool_table(logs, sp, tables.token_seed(spark, d)))
+
+
 def swap_price_tick_check(spark, d):
     """Per pool, swaps whose reported tick disagrees with their reported price."""
     logs, sp = _inputs(spark, d)
@@ -416,6 +432,18 @@ def position_returns(spark, d):
     return fees.position_returns(E.mint_events(logs, sp), E.burn_events(logs, sp), held, swaps, pools)
 
 
+def _last_moment(logs: DataFrame):
+    """The latest block time of any log."""
+    return logs.agg(F.max("block_timestamp")).scalar()
+
+
+def position_time_in_range(spark, d):
+    """How long each direct position was open, and how much of that time the pool's price lay in its range."""
+    logs, sp = _inputs(spark, d)
+    events = _selected(spark, logs, E.position_events(sp))
+    return activity.position_time_in_range(E.core_moves(events, sp).distinct(), E.swap_events(events, sp, dedupe=False), _last_moment(logs))
+
+
 def position_history_lookup(spark, d):
     """Which positions each asked wallet held at the asked moment, with liquidity and token amounts at that time."""
     logs, sp = _inputs(spark, d)
@@ -536,6 +564,12 @@ def transfers_since(spark, d, since=TRANSFERS_SINCE):
     return tables.transfers_since(tables.read_table(spark, d, "token_transfers"), since)
 
 
+def wallet_balance_history(spark, d):
+    """What every wallet holds outside pools: its balance of each token after each day with transfers."""
+    session.configure(spark)
+    return wallets.wallet_balance_history(tables.read_table(spark, d, "token_transfers"))
+
+
 def new_token_addresses(spark, d):
     """Tokens transferred after the chain's token cursor that the token dimension lacks."""
     session.configure(spark)

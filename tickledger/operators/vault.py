@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import abi
+from ..functions import abi, wide
 from ..functions.time import window_end
 
 
@@ -37,38 +37,6 @@ def vault_daily_flows(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     )
 
 
-#: Shares have up to 78 digits. They are summed in three parts of 26 digits, each exact in a decimal(38,0).
-_PART, _PARTS = 26, 3
-_DEC = "decimal(38,0)"
-
-
-def _parts(number: str) -> list:
-    """A number's decimal text as parts, the lowest digits first; null counts as 0."""
-    padded = F.lpad(F.coalesce(F.col(number), F.lit("0")), _PART * _PARTS, "0")
-    return [F.substring(padded, 1 + _PART * (_PARTS - 1 - k), _PART).cast(_DEC) for k in range(_PARTS)]
-
-
-def _text(parts: list):
-    """The decimal text of sums of parts, which may be negative or too large for their place."""
-    base = F.lit("1" + "0" * _PART).cast(_DEC)
-
-    def carried(parts: list) -> list:
-        out, carry = [], F.lit(0).cast(_DEC)
-        for p in parts[:-1]:
-            total = (p + carry).cast(_DEC)
-            low = F.pmod(total, base).cast(_DEC)
-            carry = ((total - low) / base).cast(_DEC)
-            out.append(low)
-        return [*out, (parts[-1] + carry).cast(_DEC)]
-
-    def digits(parts: list):
-        text = F.concat(*[F.lpad(p.cast("string"), _PART, "0") for p in reversed(parts)])
-        return F.regexp_replace(text, "^0+(?=.)", "")
-
-    own = carried(parts)
-    return F.when(own[-1] < 0, F.concat(F.lit("-"), digits(carried([(-p).cast(_DEC) for p in parts])))).otherwise(digits(own))
-
-
 def vault_share_balances(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Share balance of every holder at the end of each day it changed, as exact decimal text.
 
@@ -77,19 +45,19 @@ def vault_share_balances(deposits: DataFrame, withdrawals: DataFrame) -> DataFra
     the event carries.
     """
     def moves(events: DataFrame, shares: str, side: str) -> DataFrame:
-        zero = F.lit(0).cast(_DEC)
-        split = _parts(shares)
-        columns = [(split[k] if s == side else zero).alias(f"{s}{k}") for s in ("in", "out") for k in range(_PARTS)]
+        zero = F.lit(0).cast(wide.EXACT)
+        split = wide.parts(F.col(shares))
+        columns = [(split[k] if s == side else zero).alias(f"{s}{k}") for s in ("in", "out") for k in range(wide.PARTS)]
         return events.select(F.col("recipient").alias("holder"), window_end(F.col("block_timestamp")).alias("window_end"), *columns)
 
     both = moves(deposits, "lp_shares", "in").unionByName(moves(withdrawals, "shares", "out"))
-    names = [f"{s}{k}" for s in ("in", "out") for k in range(_PARTS)]
-    daily = both.groupBy("holder", "window_end").agg(*[F.sum(c).cast(_DEC).alias(c) for c in names])
+    names = [f"{s}{k}" for s in ("in", "out") for k in range(wide.PARTS)]
+    daily = both.groupBy("holder", "window_end").agg(*[F.sum(c).cast(wide.EXACT).alias(c) for c in names])
     w = Window.partitionBy("holder").orderBy("window_end")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = [F.sum(F.col(f"in{k}") - F.col(f"out{k}")).over(upto).cast(_DEC).alias(f"kept{k}") for k in range(_PARTS)]
+    kept = [F.sum(F.col(f"in{k}") - F.col(f"out{k}")).over(upto).cast(wide.EXACT).alias(f"kept{k}") for k in range(wide.PARTS)]
     return daily.select("*", *kept, F.lead("window_end").over(w).alias("valid_until")).select(
         "holder", "window_end",
-        *[_text([F.col(f"{c}{k}") for k in range(_PARTS)]).alias(n) for c, n in (("in", "shares_in"), ("out", "shares_out"), ("kept", "balance"))],
+        *[wide.text([F.col(f"{c}{k}") for k in range(wide.PARTS)]).alias(n) for c, n in (("in", "shares_in"), ("out", "shares_out"), ("kept", "balance"))],
         "valid_until",
     )

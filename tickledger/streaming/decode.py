@@ -54,10 +54,13 @@ def decode_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_new_tokens(transfers: DataFrame, tokens: DataFrame, root: str) -> None:
-    """Tokens absent from ``tokens`` with their earliest transfer time, kept as transfers arrive."""
+    """Tokens absent from ``tokens`` with their earliest transfer time, kept as transfers arrive.
+
+    A token is emitted when it is new or its first time falls, also after a restart.
+    """
     seen = transfers.select(norm_address(F.col("token_address")).alias("token_address"), "block_timestamp")
     new = seen.join(known_addresses(tokens), "token_address", "left_anti")
-    state.run(state.min_state(new, ["token_address"], "block_timestamp", "first_seen"), root, "new_tokens")
+    state.run(state.min_state(new, ["token_address"], "block_timestamp", "first_seen"), root, "new_tokens", only_news=True)
 
 
 def new_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -38,18 +38,26 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return r.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _batch_writer(out: str):
+def _batch_writer(out: str, only_news: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if only_news and batch_id:
+            # Only earlier batches count, so a batch that is replayed writes the same rows again.
+            said = batch.sparkSession.read.schema(T.StructType([*batch.schema, T.StructField("batch_id", T.LongType())])).parquet(out)
+            batch = batch.subtract(said.where(F.col("batch_id") < batch_id).select(batch.columns))
         batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     return write
 
 
-def run(agg: DataFrame, root: str, name: str, mode: str = "update", once: bool = True):
-    """Start one kept table; with ``once`` process everything available, then stop."""
+def run(agg: DataFrame, root: str, name: str, mode: str = "update", once: bool = True, only_news: bool = False):
+    """Start one kept table; with ``once`` process everything available, then stop.
+
+    With ``only_news``, a key is written only when its value differs from all written before, not
+    whenever a batch mentions it. This suits values that move one way, such as a minimum.
+    """
     w = (
         agg.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(os.path.join(root, name, "data")))
+        .foreachBatch(_batch_writer(os.path.join(root, name, "data"), only_news))
         .option("checkpointLocation", os.path.join(root, name, "checkpoint"))
         .queryName(f"{name}_{os.path.basename(root)}".replace("-", "_"))
     )
