@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 from tickledger import jobs
+from tickledger.operators import pools
 
 
 def test_vault_share_balances(spark, sf01):
@@ -65,6 +66,15 @@ def test_distinct_wallets_within_error(spark, sf01):
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
 
 
+def test_few_wallets_are_counted_exactly_on_many_days(spark):
+    """Sketches that hold few wallets list them; full registers would take memory for each day, and err here."""
+    swaps = spark.range(400 * 60).selectExpr(
+        "'0xpool' as pool", "timestamp_seconds(id % 400 * 86400) as block_timestamp", "concat('0xA', id) as sender", "concat('0xa', id) as recipient"
+    )
+    rows = pools.pool_distinct_wallets_approx(swaps).collect()
+    assert len(rows) == 400 and {(r.wallets, r.swaps) for r in rows} == {(60.0, 60)}
+
+
 def test_holdings_and_pool_rollups(spark, sf01):
     from tickledger.operators import events as E
     from tickledger.operators import specs as S
