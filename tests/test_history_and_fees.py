@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickledger import jobs
 from tickledger.operators import events as E
+from tickledger.operators import fees
 from tickledger.operators import specs as S
 from tickledger.operators.ranges import nodes_of_point, nodes_of_range
 from tickledger.sources import tables
@@ -47,6 +48,20 @@ def test_ranges_share_one_node_with_the_points_they_hold(spark):
     assert sorted((r.lo, r.hi, r.x) for r in met.collect()) == expected
 
 
+def test_tick_places_keep_what_ranges_hold_with_fewer_nodes(spark):
+    spans = spark.createDataFrame([("p", a, a + n) for a in (-887272, -6007, 13, 1493) for n in (1, 300, 6000, 881265)], "pool string, tick_lower int, tick_upper int")
+    swaps = spark.createDataFrame([("p", t) for t in range(-7000, 9000, 61)] + [("p", 13), ("p", 14), ("p", 887272), ("q", 5)], "pool string, tick int")
+    at = {r.tick: r.place for r in fees._tick_places(spans, swaps).where("pool = 'p'").collect()}
+    ranges, ticks = [(r.tick_lower, r.tick_upper) for r in spans.collect()], [r.tick for r in swaps.where("pool = 'p'").collect()]
+    assert all((lo <= t < hi) == (at[lo] <= at[t] < at[hi]) for lo, hi in ranges for t in ticks)
+
+    def nodes(pairs):
+        found = spark.createDataFrame(pairs, "lo int, hi int").select(F.size(nodes_of_range(F.col("lo"), F.col("hi"), fees.TICK_LEVELS)).alias("n"))
+        return found.agg(F.sum("n")).first()[0]
+
+    assert 3 * nodes([(at[lo], at[hi]) for lo, hi in ranges]) < nodes(ranges)
+
+
 def test_fee_income(spark, events):
     folder, rows, decimals = events
     pools = {r.pool: r for *_, kind, r in rows if kind == "created"}
