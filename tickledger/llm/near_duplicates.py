@@ -251,7 +251,7 @@ def _split_tokens(shared: DataFrame, groups: DataFrame) -> DataFrame:
     one set of a pair, and it may be either. A set is left out where a token has
     none small enough for it, and none that it is small enough for.
     """
-    placed = shared.join(groups, "node")
+    placed = shared.drop("root").join(groups, "node")
     largest_partner = F.col("held") * (100 + SIMILARITY) / SIMILARITY - F.col("n")
     bounds = placed.groupBy("token").agg(F.min("n").alias("smallest"), F.max(largest_partner).alias("largest"))
     hopeful = placed.join(bounds, "token").where((F.col("smallest") <= largest_partner) | (F.col("n") <= F.col("largest"))).drop("smallest", "largest")
@@ -286,7 +286,8 @@ def _left_pairs(split: DataFrame, landmarks: DataFrame) -> DataFrame:
     sizes = split.groupBy("token", "root").agg(F.count("*").alias("n_members"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
     earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
-    rows = split.withColumn("earlier", earlier).join(largest, "token").join(landmarks, "node", "left")
+    # What goes by node comes first, so that the long rows are shuffled once, by token.
+    rows = split.withColumn("earlier", earlier).join(landmarks, "node", "left").join(largest, "token")
     member = F.struct("node", "root", "n", "held", "last", "earlier", "mark", (F.col("root") != F.col("largest")).alias("outside"))
     members = rows.select("token", member.alias("a"))
     too_far = (F.col("a.mark.other") == F.col("b.mark.other")) & (
@@ -326,7 +327,8 @@ def group_nodes(table: DataFrame) -> DataFrame:
     sets = stored(_only(table, groups), "candidate-sets")
     shared = shared.join(stored(scores.join(_ends(sets, common), "node"), "ends"), "node")
     for turn in range(PIVOT_TURNS):
-        split = _split_tokens(shared, groups)
+        # Groups only grow, so a token whose documents are in one group stays so.
+        split = _split_tokens(shared if turn == 0 else split, groups)
         if split.isEmpty():
             return groups
         rank = F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
@@ -335,7 +337,7 @@ def group_nodes(table: DataFrame) -> DataFrame:
             landmarks = stored(_landmarks(links), "landmarks")
             links = links.where("linked").select("node", "other")
         groups = _regroup(groups, links)
-    left = _left_pairs(_split_tokens(shared, groups), landmarks)
+    left = stored(_left_pairs(_split_tokens(split, groups), landmarks), "left-pairs")
     return _regroup(groups, stored(_linked(left, sets, common), "links"))
 
 
