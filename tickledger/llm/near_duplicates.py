@@ -41,6 +41,8 @@ _SLOT_BITS = 24
 _TOKEN_BYTES = 5
 PIVOT_TURNS = 3
 EARLIER_TOKENS = 8
+#: Sketches tell texts of up to about 1,500 words apart; pairs of longer ones are told apart by their tokens alone.
+SKETCH_WORDS = 16
 
 
 def _pack(tokens: np.ndarray) -> bytes:
@@ -153,11 +155,26 @@ def _ends(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return sets.select("node", "tokens").mapInArrow(end, "node long, last long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray, measured: bool = False) -> DataFrame:
-    """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough.
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``node`` and ``sketch``, SKETCH_WORDS numbers of 64 bits. A bit tells whether an odd number of the set's tokens fall on it.
 
-    With ``measured`` all pairs are returned, with ``linked`` and their exact ``similarity``.
+    Tokens that two sets share cancel out, so their sketches differ in no more bits than the sets do in tokens.
     """
+    names = [f"w{k}" for k in range(SKETCH_WORDS)]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = 64 * SKETCH_WORDS
+        for batch in batches:
+            odd = [np.bincount((_unpack(t) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 for t in batch.column(1).to_pylist()]
+            words = np.packbits(np.array(odd, np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(words[:, k]) for k in range(SKETCH_WORDS))], ["node", *names])
+
+    rows = sets.select("node", "tokens").mapInArrow(sketch, "node long, " + ", ".join(f"{w} long" for w in names))
+    return rows.select("node", F.struct(*names).alias("sketch"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough."""
     flags = np.packbits(common)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,30 +193,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray, measured: boo
             return int((b[np.minimum(at, len(b) - 1)] == a).sum())
 
         for batch in batches:
-            keep, similarity = [], []
+            keep = []
             for node, other, a, b in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 small, large = sorted((len(a), len(b)))
                 linked = 100 * small >= SIMILARITY * large
-                share = 0.0
-                if linked or measured:
+                if linked:
                     (x, x_first), (y, y_first) = prefixes(node, a), prefixes(other, b)
-                    linked = linked and all(shared(p, q) >= _needed(min(len(x), len(y))) for p, q in zip(x_first, y_first))
-                    if linked or measured:
+                    linked = all(shared(p, q) >= _needed(min(len(x), len(y))) for p, q in zip(x_first, y_first))
+                    if linked:
                         both = shared(x, y)
-                        either = len(x) + len(y) - both
-                        linked, share = linked and 100 * both >= SIMILARITY * either, both / either
+                        linked = 100 * both >= SIMILARITY * (len(x) + len(y) - both)
                 keep.append(linked)
-                similarity.append(share)
-            linked, ids = pa.array(keep, pa.bool_()), batch.select([0, 1])
-            if measured:
-                yield pa.RecordBatch.from_arrays([*ids.columns, linked, pa.array(similarity, pa.float64())], ["node", "other", "linked", "similarity"])
-            else:
-                yield ids.filter(linked)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     own = sets.select("node", "tokens")
     other = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
     rows = pairs.join(own, "node").join(other, "other").select("node", "other", "tokens", "other_tokens")
-    return rows.mapInArrow(verify, "node long, other long" + ", linked boolean, similarity double" * measured)
+    return rows.mapInArrow(verify, "node long, other long")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -266,40 +276,31 @@ def _turn_pairs(split: DataFrame, rank: Column) -> DataFrame:
     return pairs.select("node", F.col("pivot.node").alias("other")).distinct()
 
 
-def _landmarks(compared: DataFrame) -> DataFrame:
-    """For each compared ``node`` the pivot most like it, and their ``similarity``."""
-    pivots = compared.select(F.col("other").alias("node"), "other", F.lit(1.0).alias("similarity")).distinct()
-    rows = compared.select("node", "other", "similarity").unionAll(pivots)
-    return rows.groupBy("node").agg(F.max(F.struct("similarity", "other")).alias("mark"))
-
-
-def _left_pairs(split: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """All pairs under a token that lie in different groups: members outside its largest group, each with all others.
+def _left_pairs(split: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs under a token that lie in different groups and may link: members outside its largest group, each with all others.
 
     A pair shares many tokens. Each row knows the few before it in its set, so
     that a pair is not listed again where one of those is shared too. Of a pair,
     the set whose first tokens end earlier has no shared one among them that the
-    other's first tokens lack, so its ``held`` bounds what both share. One minus
-    the similarity is a metric: sets whose distances to the same landmark differ
-    by more than a link's can't link.
+    other's first tokens lack, so its ``held`` bounds what both share. Sets whose
+    sketches differ in more bits than a link's sets do in tokens can't link. That
+    leaves few pairs of a large group of texts that are alike but don't link.
     """
     sizes = split.groupBy("token", "root").agg(F.count("*").alias("n_members"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
     earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
     # What goes by node comes first, so that the long rows are shuffled once, by token.
-    rows = split.withColumn("earlier", earlier).join(landmarks, "node", "left").join(largest, "token")
-    member = F.struct("node", "root", "n", "held", "last", "earlier", "mark", (F.col("root") != F.col("largest")).alias("outside"))
+    rows = split.withColumn("earlier", earlier).join(sketches, "node").join(largest, "token")
+    member = F.struct("node", "root", "n", "held", "last", "earlier", "sketch", (F.col("root") != F.col("largest")).alias("outside"))
     members = rows.select("token", member.alias("a"))
-    too_far = (F.col("a.mark.other") == F.col("b.mark.other")) & (
-        F.abs(F.col("a.mark.similarity") - F.col("b.mark.similarity")) > 1 - SIMILARITY / 100 + 1e-9
-    )
+    differing = sum(F.bit_count(F.col(f"a.sketch.w{k}").bitwiseXOR(F.col(f"b.sketch.w{k}"))) for k in range(SKETCH_WORDS))
     held = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.held")).otherwise(F.col("b.held"))
     pairs = members.where("a.outside").join(members.withColumnRenamed("a", "b"), "token").where(
         (F.col("a.root") != F.col("b.root"))
         & (~F.col("b.outside") | (F.col("a.node") > F.col("b.node")))
         & (held * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
+        & (differing * (100 + SIMILARITY) <= (F.col("a.n") + F.col("b.n")) * (100 - SIMILARITY))
         & ~F.arrays_overlap("a.earlier", "b.earlier")
-        & ~F.coalesce(too_far, F.lit(False))
     )
     return pairs.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")).distinct()
 
@@ -332,12 +333,8 @@ def group_nodes(table: DataFrame) -> DataFrame:
         if split.isEmpty():
             return groups
         rank = F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        links = stored(_linked(_turn_pairs(split, rank), sets, common, measured=turn == 0), "links")
-        if turn == 0:
-            landmarks = stored(_landmarks(links), "landmarks")
-            links = links.where("linked").select("node", "other")
-        groups = _regroup(groups, links)
-    left = stored(_left_pairs(_split_tokens(split, groups), landmarks), "left-pairs")
+        groups = _regroup(groups, stored(_linked(_turn_pairs(split, rank), sets, common), "links"))
+    left = stored(_left_pairs(_split_tokens(split, groups), _sketches(sets)), "left-pairs")
     return _regroup(groups, stored(_linked(left, sets, common), "links"))
 
 
