@@ -21,6 +21,7 @@ link between groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import mix, shingle_sets
-from .tables import open_table, stored
+from .tables import discard, open_table, stored
 
 SIMILARITY = 80
 """In percent."""
@@ -39,6 +40,8 @@ COMMON_SHARE = 1e-5
 _COMMON_DRAWS = 4
 _SLOT_BITS = 24
 _TOKEN_BYTES = 5
+#: Tokens are looked up in so many parts, one after the other, which divides the disk that their shuffle takes.
+TOKEN_PARTS = 2
 PIVOT_TURNS = 3
 EARLIER_TOKENS = 8
 #: Sketches tell texts of up to about 1,500 words apart; pairs of longer ones are told apart by their tokens alone.
@@ -107,7 +110,8 @@ def common_tokens(sets: DataFrame) -> np.ndarray:
 
     drawn = sets.where("node is not null").select("node", "tokens").mapInArrow(draw, "token long")
     common = drawn.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= _COMMON_DRAWS)
-    return _bit_set(common.select(F.shiftright("token", 8 * _TOKEN_BYTES - _SLOT_BITS).alias("slot")), _SLOT_BITS)
+    slots = common.select(F.shiftright("token", 8 * _TOKEN_BYTES - _SLOT_BITS).alias("slot"))
+    return _bit_set(stored(slots, "common-tokens"), _SLOT_BITS)
 
 
 def _needed(n):
@@ -127,14 +131,15 @@ def _prefix(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
     return np.partition(keys, size - 1)[:size] if size < n else keys
 
 
-def _postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """Rows of ``token`` and ``node`` for the tokens that come first in each set."""
+def _postings(sets: DataFrame, common: np.ndarray, part: int) -> DataFrame:
+    """Rows of ``token`` and ``node`` for those tokens of a part that come first in each set."""
     flags = np.packbits(common)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(flags).astype(bool)
         for batch in batches:
-            first = [_prefix(_unpack(t), common, 0).view(np.int64) for t in batch.column(1).to_pylist()]
+            first = [_prefix(_unpack(t), common, 0) for t in batch.column(1).to_pylist()]
+            first = [p[p % np.uint64(TOKEN_PARTS) == part].view(np.int64) for p in first]
             if first:
                 nodes = np.repeat(batch.column(0).to_numpy(), [len(p) for p in first])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(nodes)], ["token", "node"])
@@ -142,6 +147,20 @@ def _postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return sets.where("node is not null").select("node", "tokens").mapInArrow(post, "token long, node long")
 
 
+def _shared_tokens(sets: DataFrame, common: np.ndarray) -> list[DataFrame]:
+    """The postings of tokens that several sets have, in stored parts."""
+    by_token = Window.partitionBy("token")
+    return [
+        stored(
+            _postings(sets, common, part)
+            .select("token", "node", F.min("node").over(by_token).alias("lo"), F.max("node").over(by_token).alias("hi"))
+            .where("lo <> hi").select("token", "node").distinct(),
+            "shared-tokens",
+        )
+        for part in range(TOKEN_PARTS)
+    ]
+
+
 def _ends(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """``node`` and ``last``, the last of its first tokens, as a number that grows along the order."""
     flags = np.packbits(common)
@@ -306,15 +325,13 @@ def _left_pairs(split: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def group_nodes(table: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every node that has a candidate; linked nodes have the same root."""
+    """``node`` and ``root`` for every node that has a candidate; linked nodes have the same root.
+
+    Takes a ``shingle_table`` and discards it: its tokens take more disk than all that follows.
+    """
     common = common_tokens(table)
-    by_token = Window.partitionBy("token")
-    shared = stored(
-        _postings(table, common)
-        .select("token", "node", F.min("node").over(by_token).alias("lo"), F.max("node").over(by_token).alias("hi"))
-        .where("lo <> hi").select("token", "node").distinct(),
-        "shared-tokens",
-    )
+    read = _shared_tokens(table, common)
+    shared = reduce(DataFrame.unionAll, read)
     sizes = table.where("node is not null").select("node", "n_shingles").distinct()
     # The smallest set that a set of n links to has 80 % of its tokens.
     scores = stored(
@@ -326,16 +343,22 @@ def group_nodes(table: DataFrame) -> DataFrame:
     )
     groups = stored(scores.select("node", F.col("node").alias("root")), "groups")
     sets = stored(_only(table, groups), "candidate-sets")
-    shared = shared.join(stored(scores.join(_ends(sets, common), "node"), "ends"), "node")
-    for turn in range(PIVOT_TURNS):
+    discard(table)
+    split = shared.join(stored(scores.join(_ends(sets, common), "node"), "ends"), "node")
+    for turn in range(PIVOT_TURNS + 1):
         # Groups only grow, so a token whose documents are in one group stays so.
-        split = _split_tokens(shared if turn == 0 else split, groups)
+        split = _split_tokens(split, groups)
+        discard(*read)
+        read = [split]
         if split.isEmpty():
-            return groups
-        rank = F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        groups = _regroup(groups, stored(_linked(_turn_pairs(split, rank), sets, common), "links"))
-    left = stored(_left_pairs(_split_tokens(split, groups), _sketches(sets)), "left-pairs")
-    return _regroup(groups, stored(_linked(left, sets, common), "links"))
+            break
+        if turn < PIVOT_TURNS:
+            pairs = _turn_pairs(split, F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn)))
+        else:
+            pairs = stored(_left_pairs(split, _sketches(sets)), "left-pairs")
+        groups = _regroup(groups, stored(_linked(pairs, sets, common), "links"))
+    discard(split, sets)
+    return groups
 
 
 def _only(table: DataFrame, groups: DataFrame) -> DataFrame:
@@ -363,7 +386,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     rows are in one group. Other columns are ignored.
     """
     table = shingle_table(docs)
-    rows = table.select("doc_id", "n_shingles", "node").join(group_nodes(table), "node", "left")
+    rows = stored(table.select("doc_id", "n_shingles", "node"), "document-nodes").join(group_nodes(table), "node", "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "root", "left").select(
