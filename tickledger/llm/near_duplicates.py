op2_near_duplicates: shuffle postings once per turn, and token sets only for pairs that may link

Symptom: grouping near duplicates shuffled over seven times the size of the documents it read.
Evidence: each turn sent the same postings to their tokens three times for a self-join and once more to choose pivots, and sent all token sets twice to compare pairs, nearly none of which linked after the first turn.
Fix: windows over one shuffle by token give the bounds, groups and pivot of each token; bit sketches rule out pairs before any token set is fetched, and only sets that a remaining pair names are joined.
Effect: at 0.6 GB of input CPU 998 -> 855 s, shuffle 5.68 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 4.83 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 390 -> 235 MB; at 6 GB of input CPU 5777 -> 5348 s, shuffle 62.81 -> 42.49 GB, spill 0.00 -> 0.00 GB, read 61.58 -> 50.62 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 723 -> 817 s, shuffle 1.51 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.75 GB, longest task 33 -> 46 s, peak JVM execution memory of a task 332 -> 214 MB.

@@ -192,8 +192,14 @@ def _sketches(sets: DataFrame) -> DataFrame:
     return rows.select("node", F.struct(*names).alias("sketch"))
 
 
+def _alike() -> Column:
+    """Whether the sketches of ``a`` and ``b`` differ in no more bits than the sets of ``n`` tokens do that link."""
+    differing = sum(F.bit_count(F.col(f"a.sketch.w{k}").bitwiseXOR(F.col(f"b.sketch.w{k}"))) for k in range(SKETCH_WORDS))
+    return differing * (100 + SIMILARITY) <= (F.col("a.n") + F.col("b.n")) * (100 - SIMILARITY)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """Those ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough."""
+    """Those stored ``pairs`` of ``node`` and ``other`` that pass all filters and are similar enough."""
     flags = np.packbits(common)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +233,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
 
     own = sets.select("node", "tokens")
     other = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
+    # While the pairs are few, only the sets that they name are shuffled.
+    other = other.join(pairs.select("other"), "other", "left_semi")
     rows = pairs.join(own, "node").join(other, "other").select("node", "other", "tokens", "other_tokens")
     return rows.mapInArrow(verify, "node long, other long")
 
@@ -272,30 +280,39 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(roots, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "groups")
 
 
-def _split_tokens(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _split_tokens(shared: DataFrame, members: DataFrame, groups: DataFrame, rank: Column) -> DataFrame:
     """Postings with their groups, of those tokens whose documents are in several groups.
 
     Two sets that share ``held`` tokens, one of them with ``n`` in all, only link
     if the other has at most held / 0.8 + held - n. The number held is known from
     one set of a pair, and it may be either. A set is left out where a token has
     none small enough for it, and none that it is small enough for.
+
+    ``pivot`` is the member of highest ``rank`` under the token, or null for those in its group.
     """
-    placed = shared.drop("root").join(groups, "node")
+    by_token = Window.partitionBy("token")
     largest_partner = F.col("held") * (100 + SIMILARITY) / SIMILARITY - F.col("n")
-    bounds = placed.groupBy("token").agg(F.min("n").alias("smallest"), F.max(largest_partner).alias("largest"))
-    hopeful = placed.join(bounds, "token").where((F.col("smallest") <= largest_partner) | (F.col("n") <= F.col("largest"))).drop("smallest", "largest")
-    split = hopeful.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
-    return stored(hopeful.join(split, "token"), "split-tokens")
+    placed = shared.select("token", "node").join(members.select("node", "n", "held").join(groups, "node"), "node")
+    hopeful = placed.select("*", F.min("n").over(by_token).alias("smallest"), F.max(largest_partner).over(by_token).alias("largest")).where(
+        (F.col("smallest") <= largest_partner) | (F.col("n") <= F.col("largest"))
+    )
+    split = hopeful.select(
+        "token", "node", "root", "n", "held", F.min("root").over(by_token).alias("lo"), F.max("root").over(by_token).alias("hi"),
+        F.max(F.struct(rank.alias("rank"), "node", "root")).over(by_token).alias("top"),
+    ).where("lo <> hi")
+    pivot = F.when(F.col("root") != F.col("top.root"), F.col("top.node")).alias("pivot")
+    return stored(split.select("token", "node", "root", "n", "held", pivot), "split-tokens")
 
 
-def _turn_pairs(split: DataFrame, rank: Column) -> DataFrame:
-    """Each posting's node with the member of highest ``rank`` under its token, if that is in another group."""
-    pivots = split.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "node", "root")).alias("pivot"))
-    pairs = split.join(pivots, "token").where(F.col("root") != F.col("pivot.root"))
-    return pairs.select("node", F.col("pivot.node").alias("other")).distinct()
+def _turn_pairs(split: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of a node and a pivot in another group that may link."""
+    pairs = split.where("pivot is not null").select("node", F.col("pivot").alias("other")).distinct()
+    a = members.select("node", F.struct("n", "sketch").alias("a"))
+    b = members.select(F.col("node").alias("other"), F.struct("n", "sketch").alias("b"))
+    return pairs.join(a, "node").join(b, "other").where(_alike()).select("node", "other")
 
 
-def _left_pairs(split: DataFrame, sketches: DataFrame) -> DataFrame:
+def _left_pairs(split: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs under a token that lie in different groups and may link: members outside its largest group, each with all others.
 
     A pair shares many tokens. Each row knows the few before it in its set, so
@@ -309,16 +326,15 @@ def _left_pairs(split: DataFrame, sketches: DataFrame) -> DataFrame:
     largest = sizes.groupBy("token").agg(F.max(F.struct("n_members", "root")).getField("root").alias("largest"))
     earlier = F.collect_list("token").over(Window.partitionBy("node").orderBy("token").rowsBetween(-EARLIER_TOKENS, -1))
     # What goes by node comes first, so that the long rows are shuffled once, by token.
-    rows = split.withColumn("earlier", earlier).join(sketches, "node").join(largest, "token")
+    rows = split.withColumn("earlier", earlier).join(members.select("node", "last", "sketch"), "node").join(largest, "token")
     member = F.struct("node", "root", "n", "held", "last", "earlier", "sketch", (F.col("root") != F.col("largest")).alias("outside"))
-    members = rows.select("token", member.alias("a"))
-    differing = sum(F.bit_count(F.col(f"a.sketch.w{k}").bitwiseXOR(F.col(f"b.sketch.w{k}"))) for k in range(SKETCH_WORDS))
+    placed = rows.select("token", member.alias("a"))
     held = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.held")).otherwise(F.col("b.held"))
-    pairs = members.where("a.outside").join(members.withColumnRenamed("a", "b"), "token").where(
+    pairs = placed.where("a.outside").join(placed.withColumnRenamed("a", "b"), "token").where(
         (F.col("a.root") != F.col("b.root"))
         & (~F.col("b.outside") | (F.col("a.node") > F.col("b.node")))
         & (held * (100 + SIMILARITY) >= (F.col("a.n") + F.col("b.n")) * SIMILARITY)
-        & (differing * (100 + SIMILARITY) <= (F.col("a.n") + F.col("b.n")) * (100 - SIMILARITY))
+        & _alike()
         & ~F.arrays_overlap("a.earlier", "b.earlier")
     )
     return pairs.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")).distinct()
@@ -344,18 +360,19 @@ def group_nodes(table: DataFrame) -> DataFrame:
     groups = stored(scores.select("node", F.col("node").alias("root")), "groups")
     sets = stored(_only(table, groups), "candidate-sets")
     discard(table)
-    split = shared.join(stored(scores.join(_ends(sets, common), "node"), "ends"), "node")
+    members = stored(scores.join(_ends(sets, common), "node").join(_sketches(sets), "node"), "members")
+    split = shared
     for turn in range(PIVOT_TURNS + 1):
         # Groups only grow, so a token whose documents are in one group stays so.
-        split = _split_tokens(split, groups)
+        split = _split_tokens(split, members, groups, F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn)))
         discard(*read)
         read = [split]
         if split.isEmpty():
             break
         if turn < PIVOT_TURNS:
-            pairs = _turn_pairs(split, F.col("held") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn)))
+            pairs = stored(_turn_pairs(split, members), "turn-pairs")
         else:
-            pairs = stored(_left_pairs(split, _sketches(sets)), "left-pairs")
+            pairs = stored(_left_pairs(split, members), "left-pairs")
         groups = _regroup(groups, stored(_linked(pairs, sets, common), "links"))
     discard(split, sets)
     return groups
