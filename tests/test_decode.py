@@ -116,3 +116,24 @@ def test_clean_logs_quarantine_reasons(spark):
     assert sorted((r.block_number, r.log_index) for r in rows) == [(1, 0), (2, 0)]
     assert all(r.address == r.address.lower() and r.data == r.data.lower() for r in rows)
     assert {r.block_number: r.reason for r in quarantine.collect()} == {3: "bad_data", 4: "bad_data", 5: "bad_topic"}
+
+
+def test_one_pass_decodes_what_each_event_does_alone(spark):
+    pool, owner = L.addr(0xBEEF), L.addr(0xA11CE)
+    logs = L.Logs()
+    logs.mint(1, 0, pool, owner, -60, 60, 5).mint(1, 0, pool, owner, -60, 60, 5).mint(1, 1, pool, owner, 1, 2, 10**38)
+    logs.swap(2, 0, pool, 2**150, 7, -3).swap(2, 1, None, 2**96, 7, 0)
+    logs.rows.append((None, *logs.rows[-1][1:]))
+    logs.nft_transfer(3, 0, 9, L.addr(0), owner).nft_transfer(3, 1, 2**70, L.addr(0), owner).nft_transfer(3, 2, 9, owner, pool, emitter=pool)
+    # Made-up damage: no topics, a null topic, no data, text that isn't hex, a missing word.
+    for i, (topics, data) in enumerate([(None, "0x"), ([], "0x"), ([None], "0x"), ([L.T_SWAP, None, None], None),
+                                        ([L.T_SWAP, L.topic(1), L.topic(2)], "0xzz"), ([L.T_MINT, L.topic(1), L.topic(2)], L.data(1))]):
+        logs.add(4, i, pool, topics, data)
+    df, sp = logs.df(spark), _specs(spark)
+    wanted = [(S.find_spec(sp, E.POOL, "Mint"), ["tick_lower", "tick_upper"]), (S.find_spec(sp, E.POOL, "Swap"), ["sqrt_price_x96", "tick"]),
+              (S.find_spec(sp, E.NFT, "Transfer"), ["token_id", "to", "is_mint"])]
+    routed = D.route_in_one_pass(df, wanted)
+    for spec, fields in wanted:
+        alone, together = (sorted(map(str, D.decode_event(x, spec, dedupe=False).select(*D.EVENT_KEY, *fields).collect())) for x in (df, routed))
+        assert together == alone and alone
+    assert routed.count() == 6

@@ -14,6 +14,7 @@ from tickledger.plans import windows as W
 from tickledger.session import new_run_dir
 from tickledger.sources import tables
 from tickledger.sources.store import Store
+from tests import logbuilder as L
 
 
 def _rows(df):
@@ -118,6 +119,19 @@ def test_streams_end_where_batch_does(spark, sf001, tmp_path, name, batch):
         assert _rows(SP.nft_positions(spark, root, seed)) == _rows(expected)
 
 
+@pytest.mark.parametrize("name", ["keep_core", "keep_nft"])
+def test_position_streams_read_logs_for_moves_and_for_all_else(spark, tmp_path, name):
+    from tickledger.streaming import positions as SP
+    from tickledger.streaming import state
+
+    pool, owner = L.addr(1), L.addr(2)
+    logs = L.Logs().pool_created(1, 0, pool, L.addr(3), L.addr(4)).mint(1, 1, pool, owner, -60, 60, 5).swap(2, 0, pool, 2**96, 5, 0)
+    logs.df(spark).write.parquet(str(tmp_path / "logs"))
+    stream = state.file_stream(spark, str(tmp_path / "logs"), tables.CHAIN_LOGS)
+    query = getattr(SP, name)(stream, S.load_specs(L.specs_df(spark)), str(tmp_path / "state"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * len(logs.rows)
+
+
 def test_stream_decode_matches_batch(spark, sf001):
     got = SJ.stream_decode_events(spark, sf001)
     assert _rows(got) == _rows(jobs.decode_events_long(spark, sf001).select(*got.columns))

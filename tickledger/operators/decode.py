stream_nft_positions: decode all events but liquidity moves in one read of the logs

Symptom: each micro-batch read the same new logs five times, once per kind of event.
Evidence: the plan had a scan for each branch of the union; 522,190 logs gave 2.6 million of the 2.7 million rows read.
Fix: one branch now decodes swaps, pool creations, mints and transfers together; liquidity moves keep their own, since only they need state against repeats. stream_core_positions works the same way. Streams begun earlier go on from their checkpoints, with as many reads as before.
Effect: at 1 GB of input CPU 597 -> 660 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.25 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1530 -> 1542 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 23.77 -> 13.46 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 178 -> 178 MB; with hot keys, at 1 GB of input CPU 671 -> 618 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.22 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -314,8 +314,26 @@ def route_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
     return out
 
 
+def route_in_one_pass(logs: DataFrame, inputs: list[tuple[EventSpec, list[str]]]) -> DataFrame:
+    """Decodable logs of several events, laid out as by :func:`route_events`, from a single read of ``logs``.
+
+    Each event comes with the names of the fields to decode. Repeats stay in. This suits logs that
+    can't be saved first, such as a stream, which each branch of a plan would read again.
+    """
+    named = [(snake_case(spec.event_name), spec, fields) for spec, fields in inputs]
+    topics = [spec.topic for _, spec, _ in named]
+    hits = F.filter(F.array(*[F.when(matches(spec), F.lit(name)) for name, spec, _ in named]), lambda m: m.isNotNull())
+    rows = normalize_logs(prefilter(logs, topics)).where(topic0().isin(*topics)).select(*EVENT_KEY, "topics", "data", F.explode(hits).alias("event"))
+    reasons, structs = [], []
+    for name, spec, fields in named:
+        own, values = F.col("event") == name, decoded_fields(spec)
+        reasons.append(F.when(own, reject_reason(spec)))
+        structs.append(F.when(own, F.struct(*[values[f].alias(f) for f in fields])).alias(name))
+    return rows.where(F.coalesce(*reasons).isNull()).select("event", *EVENT_KEY, *structs)
+
+
 def is_routed(logs: DataFrame) -> bool:
-    """Whether these are decoded rows of :func:`route_events` rather than raw logs."""
+    """Whether these are decoded rows of :func:`route_events` or :func:`route_in_one_pass` rather than raw logs."""
     return "event" in logs.columns
 
 
